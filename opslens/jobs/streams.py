@@ -48,3 +48,11 @@ def ingest_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, read_table(spark, data_dir, "tenant_orders"), stream_table(spark, data_dir, "order_versions"),
         run_dir(spark, "current-orders"),
     )
+
+
+def recovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return probes.recovery_stream(
+        spark, stream_table(spark, data_dir, "probe_latency"), read_table(spark, data_dir, "probe_latency"),
+        read_table(spark, data_dir, "table_stats_samples"), read_table(spark, data_dir, "session_samples"),
+        read_table(spark, data_dir, "lock_samples"), run_dir(spark, "recovery"),
+    )

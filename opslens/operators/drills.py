@@ -9,7 +9,7 @@ plans and samples is ever planned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions import minute_of
@@ -23,27 +23,30 @@ def _bucket(ts: Column, bucket_us: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_us))
 
 
-def windows_with_buckets(plans: DataFrame, bucket_minutes: int = 60) -> DataFrame:
-    """Valid plan windows, one row per time bucket each window touches."""
+def attach_to_windows(
+    samples: DataFrame, windows: DataFrame, ts: str = "sampled_at", bucket_minutes: int = 60
+) -> DataFrame:
+    """Samples paired with every window row whose [window_start, window_end) holds their time.
+
+    ``windows`` carries window_start and window_end plus any key columns.  Each window
+    is listed once per time bucket it touches; the equi-join on the bucket is followed
+    by the exact range test.
+    """
     bucket_us = bucket_minutes * 60_000_000
-    win = plan_windows(plans).filter(
-        F.col("window_start").isNotNull() & (F.col("window_end") > F.col("window_start"))
-    )
+    valid = windows.filter(F.col("window_start").isNotNull() & (F.col("window_end") > F.col("window_start")))
     first = _bucket(F.col("window_start"), bucket_us)
     last = F.floor((F.unix_micros("window_end") - 1) / F.lit(bucket_us))
-    return win.select(
-        "plan_id", "window_start", "window_end", F.explode(F.sequence(first, last)).alias("_bucket")
-    )
+    listed = valid.withColumn("_bucket", F.explode(F.sequence(first, last)))
+    tagged = samples.withColumn("_bucket", _bucket(F.col(ts), bucket_us))
+    joined = tagged.join(listed, "_bucket")
+    inside = (F.col(ts) >= F.col("window_start")) & (F.col(ts) < F.col("window_end"))
+    return joined.filter(inside).drop("_bucket")
 
 
 def in_windows(samples: DataFrame, plans: DataFrame, ts: str = "sampled_at", bucket_minutes: int = 60) -> DataFrame:
     """Samples paired with every plan whose window [start, end) holds their time."""
-    bucket_us = bucket_minutes * 60_000_000
-    wins = windows_with_buckets(plans, bucket_minutes)
-    tagged = samples.withColumn("_bucket", _bucket(F.col(ts), bucket_us))
-    joined = tagged.join(wins, "_bucket")
-    inside = (F.col(ts) >= F.col("window_start")) & (F.col(ts) < F.col("window_end"))
-    return joined.filter(inside).drop("_bucket")
+    wins = plan_windows(plans).select("plan_id", "window_start", "window_end")
+    return attach_to_windows(samples, wins, ts, bucket_minutes)
 
 
 def probes_in_drill_window(probes: DataFrame, plans: DataFrame) -> DataFrame:
@@ -80,3 +83,322 @@ def lag_abort_breaches(plans: DataFrame, lag: DataFrame) -> DataFrame:
     joined = per_minute.join(lag_rules(plans), "plan_id")
     broke = F.coalesce(compare(F.col("max_lag_s"), F.col("op"), F.col("limit_s")), F.lit(False))
     return joined.filter(broke).select("plan_id", "rule", "minute", "max_lag_s")
+
+
+# --- recovery, grades and labels ---------------------------------------------------
+
+# Health limits: a table counts as cleaned up below this many dead rows, and this many
+# waiting sessions mean the lock fault is still on.
+DEAD_ROWS_LIMIT = 1000
+WAITING_LIMIT = 3
+HOLDER_APP = "drill_holder"
+
+# Grade of a run by minutes to recovery, per drill type: (grade, from minute, to minute).
+# Ranges are half-open, so a boundary minute falls to the lower grade.
+GRADE_RUBRIC = {
+    "bloat": [("excellent", 0, 10), ("pass", 10, 20), ("needs_improvement", 20, None)],
+    "skew": [("excellent", 0, 10), ("pass", 10, 20), ("needs_improvement", 20, None)],
+    "lock": [("excellent", 0, 5), ("pass", 5, 15), ("needs_improvement", 15, None)],
+}
+
+
+def health_snapshots(stats: DataFrame, sessions: DataFrame, locks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-snapshot health series.
+
+    dead: total dead rows per table-health snapshot and whether it stopped growing
+    (at most the previous snapshot's total); holders: drill holder sessions with an
+    open transaction; waiting: distinct sessions waiting on a lock.
+    """
+    from opslens.operators.monitoring import waiting_count
+
+    totals = stats.groupBy(F.col("sampled_at").alias("snap_at")).agg(F.sum("n_dead_tup").alias("dead_rows"))
+    # One row per snapshot time: the ordering window runs over the snapshot list only.
+    prev = F.lag("dead_rows").over(Window.orderBy("snap_at"))
+    dead = totals.withColumn("dead_ok", F.coalesce(F.col("dead_rows") <= prev, F.lit(True)))
+    open_holder = (F.col("application_name") == HOLDER_APP) & F.col("xact_start").isNotNull()
+    holders = sessions.groupBy(F.col("sampled_at").alias("snap_at")).agg(F.count_if(open_holder).alias("holders"))
+    waiting = waiting_count(locks).select(F.col("sampled_at").alias("snap_at"), "waiting_sessions")
+    return dead, holders, waiting
+
+
+def healthy(dead_ok: Column, holders: Column, waiting: Column) -> Column:
+    """Recovered state: dead rows no longer growing, no open holder transaction, few waiters."""
+    return dead_ok & (holders == 0) & (F.coalesce(waiting, F.lit(0)) < WAITING_LIMIT)
+
+
+def probe_health(probes: DataFrame, stats: DataFrame, sessions: DataFrame, locks: DataFrame) -> DataFrame:
+    """Each distinct probe with the health state as of its time and the ``ok`` flag."""
+    from opslens.operators.asof import asof_join
+
+    dead, holders, waiting = health_snapshots(stats, sessions, locks)
+    rows = distinct_probes(probes).select("probe_id", "run_id", "sampled_at", "query_name", "latency_ms")
+    rows = asof_join(rows, dead, "sampled_at", "snap_at", ["dead_ok"])
+    rows = asof_join(rows, holders, "sampled_at", "snap_at", ["holders"])
+    rows = asof_join(rows, waiting, "sampled_at", "snap_at", ["waiting_sessions"])
+    ok = F.coalesce(healthy(F.col("dead_ok"), F.col("holders"), F.col("waiting_sessions")), F.lit(False))
+    return rows.withColumn("ok", ok)
+
+
+def _first_after(rows: DataFrame, marks: DataFrame, mark: str, cond: Column, name: str, extra: list[str]) -> DataFrame:
+    """Per run, the first row (by time, then probe id) after the run's mark that satisfies ``cond``."""
+    key = F.struct("sampled_at", "probe_id")
+    after = rows.join(marks, "run_id").filter(cond & (key > F.col(mark)))
+    return after.groupBy("run_id").agg(F.min(F.struct("sampled_at", "probe_id", *extra)).alias(name))
+
+
+def recovery_points(
+    probes: DataFrame, stats: DataFrame, sessions: DataFrame, locks: DataFrame, baseline: DataFrame,
+    slowdown: float = 2.0,
+) -> DataFrame:
+    """Per drill run: when it degraded, when it first recovered, and the verdict from the next probe.
+
+    A run degrades at its first probe slower than ``slowdown`` times its query's
+    baseline and recovers at the first healthy probe after that; the probe after the
+    recovery point decides the verdict: latency at most twice its query's baseline is
+    'recovered', else 'partial'.  Every step is a per-run minimum over the probes (no
+    window over a run).
+    """
+    base = baseline.select(F.col("query_name").alias("_bq"), F.col("baseline_ms").alias("_b"))
+    rows = probe_health(probes, stats, sessions, locks)
+    rows = rows.join(base, F.col("query_name") == F.col("_bq"), "left").drop("_bq")
+    key = F.struct("sampled_at", "probe_id")
+    starts = rows.groupBy("run_id").agg(F.min("sampled_at").alias("run_start"))
+    slow = F.coalesce(F.col("latency_ms") >= slowdown * F.col("_b"), F.lit(False))
+    degraded = rows.filter(slow).groupBy("run_id").agg(F.min(key).alias("d"))
+    recovered = _first_after(rows, degraded, "d", F.col("ok"), "r", [])
+    following = _first_after(
+        rows, recovered.select("run_id", F.col("r").alias("_r")), "_r", F.lit(True), "n", ["latency_ms", "query_name"]
+    )
+    out = starts.join(degraded, "run_id").join(recovered, "run_id", "left").join(following, "run_id", "left")
+    out = out.join(
+        baseline.select(F.col("query_name").alias("_q"), "baseline_ms"), F.col("n.query_name") == F.col("_q"), "left"
+    )
+    verdict = F.when(F.col("n").isNotNull(), F.when(
+        F.coalesce(F.col("n.latency_ms") <= 2 * F.col("baseline_ms"), F.lit(False)), "recovered"
+    ).otherwise("partial"))
+    minutes = F.floor((F.unix_micros("r.sampled_at") - F.unix_micros("d.sampled_at")) / 60_000_000).cast("bigint")
+    return out.select(
+        "run_id",
+        "run_start",
+        F.col("d.sampled_at").alias("degraded_at"),
+        F.col("r.sampled_at").alias("recovered_at"),
+        F.col("r.probe_id").alias("recovered_probe_id"),
+        F.col("n.probe_id").alias("next_probe_id"),
+        F.col("n.latency_ms").alias("next_latency_ms"),
+        "baseline_ms",
+        verdict.alias("verdict"),
+        minutes.alias("minutes_to_recover"),
+    )
+
+
+def incident_labels(
+    probes: DataFrame,
+    locks: DataFrame,
+    stats: DataFrame,
+    lines: DataFrame,
+    limit_ms: int = 1000,
+    gap_minutes: int = 5,
+    dead_ratio_limit: float = 0.5,
+    share_limit_pct: float = 50,
+) -> DataFrame:
+    """Label each degraded period (an incident span of one query) with its likely fault.
+
+    Inside the period: the most waiting sessions of any lock snapshot and the highest
+    dead-row ratio of any table sample; for the whole order-lines table: the largest
+    hash-bucket share of the sku key.  Many waiting sessions mean 'lock', a high dead
+    ratio 'bloat', a skewed bucket 'skew'; otherwise 'unknown'.
+    """
+    from opslens.functions import dead_ratio
+    from opslens.operators.latency import incident_spans
+    from opslens.operators.monitoring import waiting_count
+    from opslens.operators.skew import skew_verdict
+
+    spans = incident_spans(probes, limit_ms, gap_minutes).select(
+        "query_name", "span_start", "span_end", "probes", "max_ms",
+        F.col("span_start").alias("window_start"), F.col("span_end").alias("window_end"),
+    )
+    key = ["query_name", "span_start"]
+    waits = attach_to_windows(waiting_count(locks).select("sampled_at", "waiting_sessions"), spans.select(*key, "window_start", "window_end"))
+    waits = waits.groupBy(*key).agg(F.max("waiting_sessions").alias("waiting_max"))
+    ratios = stats.select("sampled_at", dead_ratio(F.col("n_live_tup"), F.col("n_dead_tup")).alias("r"))
+    dead = attach_to_windows(ratios, spans.select(*key, "window_start", "window_end"))
+    dead = dead.groupBy(*key).agg(F.max("r").alias("dead_ratio_max"))
+    share = skew_verdict(lines, "sku_id").select("max_share_pct").scalar()
+    out = spans.drop("window_start", "window_end").join(waits, key, "left").join(dead, key, "left")
+    label = (
+        F.when(F.coalesce(F.col("waiting_max") >= WAITING_LIMIT, F.lit(False)), "lock")
+        .when(F.coalesce(F.col("dead_ratio_max") >= dead_ratio_limit, F.lit(False)), "bloat")
+        .when(F.coalesce(share > share_limit_pct, F.lit(False)), "skew")
+        .otherwise("unknown")
+    )
+    return out.select(
+        *key, "span_end", "probes", "max_ms",
+        F.coalesce(F.col("waiting_max"), F.lit(0)).alias("waiting_max"),
+        "dead_ratio_max",
+        share.alias("max_bucket_share_pct"),
+        label.alias("label"),
+    )
+
+
+def grade_rubric(spark) -> DataFrame:
+    """The grading ranges as a small lookup table (drill_type, grade, from, to)."""
+    rows = [(d, g, lo, hi) for d, ranges in GRADE_RUBRIC.items() for g, lo, hi in ranges]
+    return spark.createDataFrame(rows, "drill_type string, grade string, from_min bigint, to_min bigint")
+
+
+def run_grades(recovery: DataFrame, labels: DataFrame, default_type: str = "bloat") -> DataFrame:
+    """Grade each run by minutes to recovery with the rubric of its likely drill type.
+
+    The drill type is the label of the run's largest degraded period inside the run's
+    time range (``default_type`` when no period carries a known label).  The rubric
+    is a fixed six-row table, broadcast for the half-open range lookup.
+    """
+    runs = recovery.select(
+        "run_id", "run_start", "degraded_at", "recovered_at", "minutes_to_recover", "verdict",
+        F.col("run_start").alias("window_start"),
+        F.coalesce(F.col("recovered_at"), F.col("degraded_at")).alias("window_end"),
+    )
+    known = labels.filter(F.col("label") != "unknown").select("span_start", "probes", "label")
+    attached = attach_to_windows(known, runs.select("run_id", "window_start", "window_end"), ts="span_start")
+    kind = attached.groupBy("run_id").agg(F.max_by("label", F.struct("probes", "span_start")).alias("drill_type"))
+    typed = runs.drop("window_start", "window_end").join(kind, "run_id", "left").withColumn(
+        "drill_type", F.coalesce(F.col("drill_type"), F.lit(default_type))
+    )
+    rubric = F.broadcast(grade_rubric(recovery.sparkSession))  # six rows
+    m = F.col("minutes_to_recover")
+    cond = (
+        (typed["drill_type"] == rubric["drill_type"]) & (m >= rubric["from_min"])
+        & (rubric["to_min"].isNull() | (m < rubric["to_min"]))
+    )
+    graded = typed.join(rubric, cond, "left")
+    grade = F.when(F.col("recovered_at").isNull(), F.lit("not_recovered")).otherwise(F.col("grade"))
+    return graded.select(
+        "run_id", typed["drill_type"], "degraded_at", "recovered_at", "minutes_to_recover", "verdict",
+        grade.alias("grade"),
+    )
+
+
+def tick_stats(probes: DataFrame, baseline: DataFrame, every_seconds: int = 30) -> DataFrame:
+    """Per run and fixed tick (epoch-aligned interval): probes and the worst slowdown ratio.
+
+    A tick is one observation of the drill, like a poll every ``every_seconds``.  Works
+    on a batch frame and on a stream (a stream-static join with the baseline).
+    """
+    joined = probes.join(baseline.select("query_name", "baseline_ms"), "query_name", "left")
+    ratio = F.when(F.col("baseline_ms") > 0, F.col("latency_ms") / F.col("baseline_ms"))
+    agg = joined.groupBy("run_id", F.window("sampled_at", f"{every_seconds} seconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("probes"), F.max(ratio).alias("max_ratio")
+    )
+    return agg.select("run_id", F.col("w.start").alias("tick_start"), F.col("w.end").alias("tick_end"), "probes", "max_ratio")
+
+
+def recovery_from_ticks(
+    ticks: DataFrame, stats: DataFrame, sessions: DataFrame, locks: DataFrame, slowdown: float = 2.0
+) -> DataFrame:
+    """Per run: first degraded tick, first healthy tick after it, and the verdict of the next tick.
+
+    The tick table is small (one row per run and interval); health enters as of each
+    tick's end and the next tick comes from a window over each run's ticks.
+    """
+    from opslens.operators.asof import asof_join
+
+    dead, holders, waiting = health_snapshots(stats, sessions, locks)
+    t = asof_join(ticks, dead, "tick_end", "snap_at", ["dead_ok"])
+    t = asof_join(t, holders, "tick_end", "snap_at", ["holders"])
+    t = asof_join(t, waiting, "tick_end", "snap_at", ["waiting_sessions"])
+    t = t.withColumn("ok", F.coalesce(healthy(F.col("dead_ok"), F.col("holders"), F.col("waiting_sessions")), F.lit(False)))
+    w = Window.partitionBy("run_id").orderBy("tick_start")
+    t = t.withColumn("next_ratio", F.lead("max_ratio").over(w)).withColumn("next_tick", F.lead("tick_start").over(w))
+    degraded = t.filter(F.coalesce(F.col("max_ratio") >= slowdown, F.lit(False))).groupBy("run_id").agg(
+        F.min("tick_start").alias("degraded_tick")
+    )
+    after = t.join(degraded, "run_id").filter(F.col("ok") & (F.col("tick_start") > F.col("degraded_tick")))
+    first = after.groupBy("run_id").agg(F.min(F.struct("tick_start", "next_tick", "next_ratio")).alias("r"))
+    out = degraded.join(first, "run_id", "left")
+    verdict = F.when(F.col("r.next_tick").isNotNull(), F.when(
+        F.coalesce(F.col("r.next_ratio") <= 2.0, F.lit(False)), "recovered").otherwise("partial"))
+    minutes = F.floor((F.unix_micros("r.tick_start") - F.unix_micros("degraded_tick")) / 60_000_000).cast("bigint")
+    return out.select(
+        "run_id", "degraded_tick", F.col("r.tick_start").alias("recovered_tick"), F.col("r.next_tick").alias("next_tick"),
+        F.col("r.next_ratio").alias("next_max_ratio"), verdict.alias("verdict"), minutes.alias("minutes_to_recover"),
+    )
+
+
+# --- success rules -------------------------------------------------------------
+
+# Metric names of plan conditions and the measurement each one reads.
+CONDITION_METRICS = {"dead rows": "dead_rows", "dead tuples": "dead_rows", "p95 latency": "p95_ms", "latency p95": "p95_ms"}
+_WITHIN = r"^\s*([A-Za-z_][\w.\-]*(?:\s+[\w.\-]+)*?)\s+within\s+(\d+(?:\.\d+)?)\s*%\s*$"
+
+
+def window_measurements(plans: DataFrame, stats: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per plan window: peak and final worst dead rows, and the p95 latency of its probes."""
+    from opslens.operators.monitoring import latest_per_key
+
+    inside = in_windows(stats, plans)
+    peak = inside.groupBy("plan_id").agg(F.max("n_dead_tup").cast("double").alias("peak_dead_rows"))
+    final = latest_per_key(inside.drop("window_start", "window_end"), ["plan_id", "node_name", "schemaname", "relname"])
+    final = final.groupBy("plan_id").agg(F.max("n_dead_tup").cast("double").alias("end_dead_rows"))
+    p = in_windows(distinct_probes(probes).select("probe_id", "sampled_at", "latency_ms"), plans)
+    p95 = p.groupBy("plan_id").agg(F.percentile("latency_ms", 0.95).alias("p95_ms"))
+    return peak.join(final, "plan_id", "full").join(p95, "plan_id", "full")
+
+
+def evaluate_success_rules(
+    plans: DataFrame, stats: DataFrame, probes: DataFrame, calm_until=None
+) -> DataFrame:
+    """Each success and back-to-normal condition of each plan, measured and judged.
+
+    Success conditions (verification.success_conditions) are judged on the peak of
+    the drill window, back-to-normal conditions (rollback.success_conditions) on the
+    last samples in it.  A threshold written with a sign and '%' (``> +50%``) or
+    ``within N%`` is relative to the baseline measured in the calm period before
+    ``calm_until``.  Unknown metrics or missing measurements give passed NULL.
+    """
+    from opslens.operators.latency import DEFAULT_UNTIL
+    from opslens.plans.documents import plan_sections, rules_of
+
+    until = F.lit(calm_until or DEFAULT_UNTIL).cast("timestamp")
+    items = plan_sections(plans).filter(F.col("section").isin("success", "rollback_success"))
+    items = items.select(
+        "plan_id", F.when(F.col("section") == "success", "success").otherwise("back_to_normal").alias("stage"),
+        "position", F.col("item").alias("rule"),
+    )
+    parsed = rules_of(items)
+    within = F.regexp_extract("rule", _WITHIN, 2)
+    metric_text = F.when(F.col("kind_") == "threshold", F.col("metric")).otherwise(
+        F.trim(F.regexp_replace(F.lower(F.regexp_extract("rule", _WITHIN, 1)), r"\s+", " "))
+    )
+    parsed = parsed.withColumnRenamed("kind", "kind_")
+    metric_map = F.create_map(*[x for k, v in CONDITION_METRICS.items() for x in (F.lit(k), F.lit(v))])
+    rules = parsed.select(
+        "plan_id", F.col("stage").alias("kind"), "position", "rule",
+        F.element_at(metric_map, metric_text).alias("metric"),
+        F.when(F.col("kind_") == "threshold", F.col("op")).when(within != "", "within").alias("op"),
+        F.when(F.col("kind_") == "threshold", F.col("threshold")).when(within != "", within.cast("double")).alias("threshold"),
+        F.coalesce(
+            (F.col("kind_") == "threshold") & (F.col("unit") == "%") & F.regexp_extract("rule", r"[<>=]\s*([-+])", 1).isin("+", "-"),
+            within != "",
+        ).alias("relative"),
+    )
+    calm_stats = stats.filter(F.col("sampled_at") < until).agg(F.max("n_dead_tup").cast("double")).scalar()
+    calm_p95 = distinct_probes(probes).filter(F.col("sampled_at") < until).agg(F.percentile("latency_ms", 0.95)).scalar()
+    m = window_measurements(plans, stats, probes)
+    joined = rules.join(m, "plan_id", "left")
+    measured = (
+        F.when(F.col("metric") == "dead_rows",
+               F.when(F.col("kind") == "success", F.col("peak_dead_rows")).otherwise(F.col("end_dead_rows")))
+        .when(F.col("metric") == "p95_ms", F.col("p95_ms"))
+    )
+    baseline = F.when(F.col("metric") == "dead_rows", calm_stats).when(F.col("metric") == "p95_ms", calm_p95)
+    limit = F.when(
+        F.col("relative") & (F.col("op") != "within"), baseline * (1 + F.col("threshold") / 100.0)
+    ).otherwise(F.col("threshold"))
+    passed = F.when(
+        F.col("op") == "within", F.abs(measured - baseline) <= F.abs(baseline) * F.col("threshold") / 100.0
+    ).otherwise(compare(measured, F.col("op"), limit))
+    return joined.select(
+        "plan_id", "kind", "position", "rule", "metric", "op", "threshold", F.col("relative"),
+        measured.alias("measured"), baseline.alias("baseline"), limit.alias("limit"),
+        F.when(F.col("metric").isNotNull(), passed).alias("passed"),
+    )

@@ -76,3 +76,23 @@ def incident_spans_stream(
         F.col("_cut").isNull() | (F.col("sampled_at") >= F.col("_cut"))
     ).drop("_cut").dropDuplicates(["probe_id"])
     return closed.unionByName(spans_of(tail_rows, gap_minutes))
+
+
+def recovery_stream(
+    spark: SparkSession, probes: DataFrame, table: DataFrame, stats: DataFrame, sessions: DataFrame,
+    locks: DataFrame, base: str, every_seconds: int = 30,
+) -> DataFrame:
+    """Recovery per drill run from the probe stream, one observation per fixed tick.
+
+    The stream keeps, per run and tick, the probe count and worst slowdown ratio
+    against baselines computed once from the table; a tick that is still open when the
+    run stops is kept from its latest update.  Recovery is the first healthy tick after
+    the first degraded one, judged by the following tick.
+    """
+    from opslens.operators.drills import recovery_from_ticks, tick_stats
+
+    ticks = tick_stats(dedup_stream(probes), latency_baseline(table), every_seconds)
+    log = BatchLog(f"{base}/ticks")
+    run_available(ticks, f"{base}/checkpoint", "update", for_each_batch=log.write)
+    latest = log.latest(spark, ["run_id", "tick_start"])
+    return recovery_from_ticks(latest, stats, sessions, locks)
