@@ -16,6 +16,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def asof_join_each(
+    left: DataFrame,
+    rights: Sequence[tuple[DataFrame, str, str]],
+    left_ts: str,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Several as-of lookups in one pass: each (frame, time column, value column) gives
+    its latest value at or before the left row's time.
+
+    The right series are stacked into one timeline with one value column each (NULL
+    elsewhere), so one bucketed window serves every lookup.
+    """
+    value_cols = [v for _, _, v in rights]
+    # Each series carries its value wrapped in a one-field struct, NULL on the rows of
+    # the other series: the latest row of a series wins even when its value is NULL.
+    types = {v: F.struct(F.col(v).alias("v")) for _, _, v in rights}
+    struct_types = {v: frame.select(types[v].alias("s")).schema["s"].dataType for frame, _, v in rights}
+    parts = []
+    for frame, ts, value in rights:
+        parts.append(frame.select(
+            F.col(ts).alias("_rt"),
+            *[(types[v] if v == value else F.lit(None).cast(struct_types[v])).alias(v) for v in value_cols],
+        ))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return _asof(left, stacked, left_ts, "_rt", value_cols, [], bucket_seconds, per_column=True)
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -29,6 +58,10 @@ def asof_join(
 
     ``right`` must hold at most one row per (by, right_ts).
     """
+    return _asof(left, right, left_ts, right_ts, list(values), list(by), bucket_seconds, per_column=False)
+
+
+def _asof(left, right, left_ts, right_ts, values, by, bucket_seconds, per_column):
     by = list(by)
     bucket_us = bucket_seconds * 1_000_000
     packed = F.struct(*[F.col(v) for v in values])
@@ -49,14 +82,28 @@ def asof_join(
         .orderBy("_t", "_side")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within = both.withColumn("_in", F.last("_val", ignorenulls=True).over(w))
+    if not per_column:
+        within = both.withColumn("_in", F.last("_val", ignorenulls=True).over(w))
+        last_per_bucket = right.select(
+            *by, F.floor(F.unix_micros(right_ts) / bucket_us).alias("_b"), F.col(right_ts).alias("_t"), packed.alias("_val")
+        ).groupBy(*by, "_b").agg(F.max_by("_val", "_t").alias("_last"))
+        carry_cols = {"_carry": "_last"}
+    else:
+        within = both.withColumns({f"_in_{v}": F.last(F.col("_val")[v], ignorenulls=True).over(w) for v in values})
+        rb = right.select(*by, F.floor(F.unix_micros(right_ts) / bucket_us).alias("_b"), F.col(right_ts).alias("_t"), *values)
+        last_per_bucket = rb.groupBy(*by, "_b").agg(
+            *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col("_t"))).alias(f"_last_{v}") for v in values]
+        )
+        carry_cols = {f"_carry_{v}": f"_last_{v}" for v in values}
     # Last right value per bucket, carried forward to later buckets on the small summary.
-    last_per_bucket = right.select(*by, F.floor(F.unix_micros(right_ts) / bucket_us).alias("_b"), F.col(right_ts).alias("_t"), packed.alias("_val")) \
-        .groupBy(*by, "_b").agg(F.max_by("_val", "_t").alias("_last"))
     left_buckets = both.filter(F.col("_side") == 1).select(*by, "_b").distinct()
     timeline = left_buckets.join(last_per_bucket, by + ["_b"], "full")
     carry_w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = timeline.withColumn("_carry", F.last("_last", ignorenulls=True).over(carry_w)).select(*by, "_b", "_carry")
+    carried = timeline.withColumns(
+        {name: F.last(src, ignorenulls=True).over(carry_w) for name, src in carry_cols.items()}
+    ).select(*by, "_b", *carry_cols)
     out = within.filter(F.col("_side") == 1).join(carried, by + ["_b"], "left")
-    val = F.coalesce(F.col("_in"), F.col("_carry"))
-    return out.select("_left.*", *[val[v].alias(v) for v in values])
+    if not per_column:
+        val = F.coalesce(F.col("_in"), F.col("_carry"))
+        return out.select("_left.*", *[val[v].alias(v) for v in values])
+    return out.select("_left.*", *[F.coalesce(F.col(f"_in_{v}"), F.col(f"_carry_{v}"))["v"].alias(v) for v in values])

@@ -128,13 +128,14 @@ def healthy(dead_ok: Column, holders: Column, waiting: Column) -> Column:
 
 def probe_health(probes: DataFrame, stats: DataFrame, sessions: DataFrame, locks: DataFrame) -> DataFrame:
     """Each distinct probe with the health state as of its time and the ``ok`` flag."""
-    from opslens.operators.asof import asof_join
+    from opslens.operators.asof import asof_join_each
 
     dead, holders, waiting = health_snapshots(stats, sessions, locks)
     rows = distinct_probes(probes).select("probe_id", "run_id", "sampled_at", "query_name", "latency_ms")
-    rows = asof_join(rows, dead, "sampled_at", "snap_at", ["dead_ok"])
-    rows = asof_join(rows, holders, "sampled_at", "snap_at", ["holders"])
-    rows = asof_join(rows, waiting, "sampled_at", "snap_at", ["waiting_sessions"])
+    rows = asof_join_each(
+        rows, [(dead, "snap_at", "dead_ok"), (holders, "snap_at", "holders"), (waiting, "snap_at", "waiting_sessions")],
+        "sampled_at",
+    )
     ok = F.coalesce(healthy(F.col("dead_ok"), F.col("holders"), F.col("waiting_sessions")), F.lit(False))
     return rows.withColumn("ok", ok)
 
@@ -300,12 +301,13 @@ def recovery_from_ticks(
     The tick table is small (one row per run and interval); health enters as of each
     tick's end and the next tick comes from a window over each run's ticks.
     """
-    from opslens.operators.asof import asof_join
+    from opslens.operators.asof import asof_join_each
 
     dead, holders, waiting = health_snapshots(stats, sessions, locks)
-    t = asof_join(ticks, dead, "tick_end", "snap_at", ["dead_ok"])
-    t = asof_join(t, holders, "tick_end", "snap_at", ["holders"])
-    t = asof_join(t, waiting, "tick_end", "snap_at", ["waiting_sessions"])
+    t = asof_join_each(
+        ticks, [(dead, "snap_at", "dead_ok"), (holders, "snap_at", "holders"), (waiting, "snap_at", "waiting_sessions")],
+        "tick_end",
+    )
     t = t.withColumn("ok", F.coalesce(healthy(F.col("dead_ok"), F.col("holders"), F.col("waiting_sessions")), F.lit(False)))
     w = Window.partitionBy("run_id").orderBy("tick_start")
     t = t.withColumn("next_ratio", F.lead("max_ratio").over(w)).withColumn("next_tick", F.lead("tick_start").over(w))

@@ -115,14 +115,19 @@ def rank_partition_keys(
 
 
 def approx_distinct_keys(
-    df: DataFrame, candidates: Sequence[str] = ("item_id", "order_id", "sku_id", "qty"), rsd: float = 0.005
+    df: DataFrame, candidates: Sequence[str] = ("item_id", "order_id", "sku_id", "qty"), lg_k: int = 16
 ) -> DataFrame:
-    """HyperLogLog++ distinct estimates of candidate keys and the exact row count, one pass."""
+    """HyperLogLog distinct estimates of candidate keys and the exact row count, in one pass.
+
+    Each task builds one mergeable HLL sketch per column (2^lg_k slots; lg_k 16 gives
+    a relative standard error near 0.4 %), sketches are merged, and the estimate is
+    read off the merged sketch.  NULLs are not counted.
+    """
     aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(candidates)]
+    aggs += [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(f"_d{i}") for i, c in enumerate(candidates)]
     one = df.agg(*aggs)
     rows = F.array(
-        *[F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").alias("approx_distinct"), F.col("rows").alias("rows"))
+        *[F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("bigint").alias("approx_distinct"), F.col("rows").alias("rows"))
           for i, c in enumerate(candidates)]
     )
     return one.select(F.inline(rows))
