@@ -13,6 +13,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def recovery_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drill run: when it degraded, when it first recovered, and the verdict from the next probe."""
     probes = _t(spark, data_dir, "probe_latency")
     return drills.recovery_points(
         probes, _t(spark, data_dir, "table_stats_samples"), _t(spark, data_dir, "session_samples"),
@@ -21,6 +22,7 @@ def recovery_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each degraded period (an incident span of one query) with its likely fault."""
     return drills.incident_labels(
         _t(spark, data_dir, "probe_latency"), _t(spark, data_dir, "lock_samples"),
         _t(spark, data_dir, "table_stats_samples"), _t(spark, data_dir, "order_lines"),
@@ -28,10 +30,12 @@ def incident_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each run by minutes to recovery with the rubric of its likely drill type."""
     return drills.run_grades(recovery_points(spark, data_dir), incident_labels(spark, data_dir))
 
 
 def evaluate_success_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each success and back-to-normal condition of each plan, measured and judged."""
     return drills.evaluate_success_rules(
         _t(spark, data_dir, "fault_plans"), _t(spark, data_dir, "table_stats_samples"),
         _t(spark, data_dir, "probe_latency"),

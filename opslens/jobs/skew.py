@@ -14,30 +14,37 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of all rows per non-empty bucket."""
     return skew.bucket_shares(_lines(spark, data_dir))
 
 
 def skew_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: bucket spread, largest share, skew factor and the balanced verdict."""
     return skew.skew_verdict(_lines(spark, data_dir))
 
 
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of all rows per distinct value (NULL its own value)."""
     return skew.value_shares(_lines(spark, data_dir))
 
 
 def rank_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank candidate distribution keys by eligibility, bucket balance and distinct count."""
     return skew.rank_partition_keys(_lines(spark, data_dir))
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog distinct estimates of candidate keys and the exact row count, in one pass."""
     return skew.approx_distinct_keys(_lines(spark, data_dir))
 
 
 def heavy_hitter_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values holding at least ``min_share`` of rows, from a frequent-items sketch in one pass."""
     return skew.heavy_hitter_skus(_lines(spark, data_dir))
 
 
 def sku_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: line count, summed qty and summed qty * price."""
     return skew.sku_line_totals(_lines(spark, data_dir))
 
 

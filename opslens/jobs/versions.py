@@ -14,10 +14,12 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per version: its number within the order and its validity interval."""
     return versions.order_version_intervals(_changes(spark, data_dir))
 
 
 def order_version_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: versions, live, dead, reclaimable (dead and ended before the horizon), dead %."""
     return versions.order_version_accounting(_changes(spark, data_dir))
 
 
@@ -30,14 +32,17 @@ def compact_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_update_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of every order after ``rounds`` full-table update rounds, in one pass."""
     return versions.apply_update_rounds(read_table(spark, data_dir, "tenant_orders"))
 
 
 def churn_tenant_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of one tenant's orders after the batch churn rounds, folded in one pass."""
     return versions.churn_tenant_orders(read_table(spark, data_dir, "tenant_orders"))
 
 
 def churn_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of the order lines of one tenant's churned orders, folded in one pass."""
     return versions.churn_order_items(
         read_table(spark, data_dir, "tenant_orders"), read_table(spark, data_dir, "order_lines")
     )
