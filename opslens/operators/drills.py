@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from opslens.functions import minute_of
 from opslens.operators.latency import distinct_probes
 from opslens.plans.documents import parse_abort_rules, plan_windows
+from opslens.session import materialize
 
 LAG_UNITS = ["s", "sec", "seconds"]
 
@@ -162,10 +163,17 @@ def recovery_points(
     base = baseline.select(F.col("query_name").alias("_bq"), F.col("baseline_ms").alias("_b"))
     rows = probe_health(probes, stats, sessions, locks)
     rows = rows.join(base, F.col("query_name") == F.col("_bq"), "left").drop("_bq")
-    key = F.struct("sampled_at", "probe_id")
-    starts = rows.groupBy("run_id").agg(F.min("sampled_at").alias("run_start"))
     slow = F.coalesce(F.col("latency_ms") >= slowdown * F.col("_b"), F.lit(False))
-    degraded = rows.filter(slow).groupBy("run_id").agg(F.min(key).alias("d"))
+    rows = rows.select("probe_id", "run_id", "sampled_at", "query_name", "latency_ms", "ok", slow.alias("_slow"))
+    # The three per-run passes below depend on each other; the health-tagged probes
+    # are written once to the shared folder instead of being re-derived by each pass.
+    rows = materialize(rows)
+    key = F.struct("sampled_at", "probe_id")
+    first = rows.groupBy("run_id").agg(
+        F.min("sampled_at").alias("run_start"), F.min(F.when(F.col("_slow"), key)).alias("d")
+    )
+    starts = first.select("run_id", "run_start")
+    degraded = first.filter(F.col("d").isNotNull()).select("run_id", "d")
     recovered = _first_after(rows, degraded, "d", F.col("ok"), "r", [])
     following = _first_after(
         rows, recovered.select("run_id", F.col("r").alias("_r")), "_r", F.lit(True), "n", ["latency_ms", "query_name"]

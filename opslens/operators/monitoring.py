@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions import dead_pct, dead_ratio, minute_of, seconds_between
-from opslens.session import shared_dir
+from opslens.session import materialize
 
 UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2026, 3, 16, tzinfo=UTC)
@@ -285,15 +285,20 @@ def root_blockers(locks: DataFrame, max_rounds: int = 64) -> DataFrame:
     parallel; paths that reach the same pid over the same set of pids are merged, as
     they extend alike.  The loop ends when no path grows (at most the longest chain).
     """
-    shared_dir(locks.sparkSession)  # checkpoints of each round go to the shared folder
-    edges = wait_chain(locks, strict=True).select(
-        "sampled_at", F.col("waiting_pid").alias("w"), F.col("blocking_pid").alias("b")
-    ).distinct()
+    # Every round joins against the edges, so they are built once and kept in the
+    # shared folder rather than re-derived from the lock samples each round.
+    edges = (
+        wait_chain(locks, strict=True)
+        .select("sampled_at", F.col("waiting_pid").alias("w"), F.col("blocking_pid").alias("b"))
+        .distinct()
+    )
+    edges = materialize(edges)
     has_out = edges.select("sampled_at", F.col("w").alias("root")).distinct()
     roots = edges.select("sampled_at", F.col("b").alias("root")).distinct().join(has_out, ["sampled_at", "root"], "left_anti")
     paths = roots.join(edges.withColumnRenamed("b", "root"), ["sampled_at", "root"]).select(
         "sampled_at", "root", F.col("w").alias("head"), F.array("root", "w").alias("seen"), F.lit(1).alias("depth")
     )
+    paths = materialize(paths)
     found = paths
     frontier = paths
     for _ in range(max_rounds):
@@ -310,7 +315,7 @@ def root_blockers(locks: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         # Each round is materialised once: the loop test, the next round and the
         # final union all read it, and the lineage stays one round long.
-        grown = grown.checkpoint(eager=True)
+        grown = materialize(grown)
         if grown.isEmpty():
             break
         found = found.unionByName(grown)
