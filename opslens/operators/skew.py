@@ -231,3 +231,52 @@ def verify_rebuild(
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return stacked.agg(*[F.max(c).alias(c) for c in
                          ["rows_before", "rows_after", "missing_rows", "extra_rows", "max_share_pct", "balanced"]])
+
+
+def replicate_small(df: DataFrame, limit_rows: int = 10_000) -> DataFrame:
+    """``df`` marked for broadcast (a copy on every executor) when it has at most ``limit_rows`` rows.
+
+    The size test reads at most ``limit_rows + 1`` rows; a larger frame is returned
+    unchanged and joins with it stay shuffled.
+    """
+    if df.limit(limit_rows + 1).count() <= limit_rows:
+        return F.broadcast(df)
+    return df
+
+
+def colocate(a: DataFrame, b: DataFrame, key: str, n: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides hash-partitioned on ``key`` into the same ``n`` partitions.
+
+    A join or grouping on ``key`` over the pair needs no further exchange; reuse the
+    pair for every join on that key instead of shuffling per join.
+    """
+    return a.repartition(n, F.col(key)), b.repartition(n, F.col(key))
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, key: str, hot_keys: Sequence, salts: int = 16, how: str = "inner",
+    salt_of: str | None = None,
+) -> DataFrame:
+    """Join ``big`` to ``small`` on ``key`` with the hot keys spread over ``salts`` tasks.
+
+    A row of ``big`` with a hot key gets a salt from a hash of ``salt_of`` (a column
+    that varies within the key, such as a row id) or of the whole row, so a retried
+    task salts alike; other rows get salt 0.  ``small`` rows of hot keys are repeated once per salt, the others once.
+    The result equals the plain join on ``key``; ``hot_keys`` is a short list, as a
+    heavy-hitter report gives.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    hot = F.col(key).isin(list(hot_keys)) if hot_keys else F.lit(False)
+    salt_src = [F.col(salt_of)] if salt_of else [F.col(c) for c in big.columns]
+    salted_big = big.withColumn("_salt", F.when(hot, F.pmod(F.xxhash64(*salt_src), F.lit(salts))).otherwise(F.lit(0)))
+    spread = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn("_salt", F.explode(spread.cast("array<bigint>")))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
+def run_on_twins(query, skewed: DataFrame, balanced: DataFrame, label: str = "variant") -> DataFrame:
+    """One query run on two copies of a table, the results stacked with a ``label`` column."""
+    return query(skewed).withColumn(label, F.lit("skewed")).unionByName(
+        query(balanced).withColumn(label, F.lit("balanced"))
+    )
