@@ -107,3 +107,59 @@ def _asof(left, right, left_ts, right_ts, values, by, bucket_seconds, per_column
         val = F.coalesce(F.col("_in"), F.col("_carry"))
         return out.select("_left.*", *[val[v].alias(v) for v in values])
     return out.select("_left.*", *[F.coalesce(F.col(f"_in_{v}"), F.col(f"_carry_{v}"))["v"].alias(v) for v in values])
+
+
+def asof_attach(
+    left: DataFrame,
+    rights: Sequence[tuple[DataFrame, str, str]],
+    left_ts: str,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Several as-of lookups against small state series, without windowing the left side.
+
+    The series (each a (frame, time column, value column), one row per change) are
+    turned into intervals of constant state, all inside one time bucket: from each
+    change point to the next one in its bucket (or the bucket's end), plus a head
+    interval from a bucket's start to its first change, holding the state carried in
+    from earlier buckets.  Left rows then find their one interval by an equi-join on
+    the bucket and a range test.  Only the small series are windowed; the large left
+    side is streamed through a join, so a bucket holding a large share of the left
+    rows is split by the join's skew handling instead of being sorted in one task.
+    """
+    value_cols = [v for _, _, v in rights]
+    bucket_us = bucket_seconds * 1_000_000
+    times = None
+    for frame, ts, _ in rights:
+        t = frame.select(F.col(ts).alias("_from"))
+        times = t if times is None else times.unionByName(t)
+    times = times.filter(F.col("_from").isNotNull()).distinct()
+    states = asof_join_each(times, rights, "_from", bucket_seconds).withColumn(
+        "_b", F.floor(F.unix_micros("_from") / bucket_us)
+    )
+    in_bucket = Window.partitionBy("_b").orderBy("_from")
+    changes = states.select(
+        "_b", "_from", F.lead("_from").over(in_bucket).alias("_to"), *value_cols
+    )
+    per_bucket = states.groupBy("_b").agg(
+        F.min("_from").alias("_first"), F.max_by(F.struct(*value_cols), "_from").alias("_last")
+    )
+    tagged = left.withColumn("_b", F.floor(F.unix_micros(left_ts) / bucket_us))
+    left_buckets = tagged.select("_b").filter(F.col("_b").isNotNull()).distinct()
+    timeline = left_buckets.join(per_bucket, "_b", "full")
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    heads = timeline.select(
+        "_b", F.lit(None).cast("timestamp").alias("_from"), F.col("_first").alias("_to"),
+        F.last("_last", ignorenulls=True).over(before).alias("_carry"),
+    ).select("_b", "_from", "_to", *[F.col("_carry")[v].alias(v) for v in value_cols])
+    intervals = changes.unionByName(heads).select(
+        F.col("_b").alias("_ib"), F.col("_from").alias("_if"), F.col("_to").alias("_it"),
+        *[F.col(v).alias(f"_iv_{v}") for v in value_cols],
+    )
+    t = F.col(left_ts)
+    cond = (
+        (F.col("_b") == F.col("_ib"))
+        & (F.col("_if").isNull() | (F.col("_if") <= t))
+        & (F.col("_it").isNull() | (t < F.col("_it")))
+    )
+    joined = tagged.join(intervals, cond, "left")
+    return joined.select(*left.columns, *[F.col(f"_iv_{v}").alias(v) for v in value_cols])

@@ -129,11 +129,11 @@ def healthy(dead_ok: Column, holders: Column, waiting: Column) -> Column:
 
 def probe_health(probes: DataFrame, stats: DataFrame, sessions: DataFrame, locks: DataFrame) -> DataFrame:
     """Each distinct probe with the health state as of its time and the ``ok`` flag."""
-    from opslens.operators.asof import asof_join_each
+    from opslens.operators.asof import asof_attach
 
     dead, holders, waiting = health_snapshots(stats, sessions, locks)
     rows = distinct_probes(probes).select("probe_id", "run_id", "sampled_at", "query_name", "latency_ms")
-    rows = asof_join_each(
+    rows = asof_attach(
         rows, [(dead, "snap_at", "dead_ok"), (holders, "snap_at", "holders"), (waiting, "snap_at", "waiting_sessions")],
         "sampled_at",
     )
