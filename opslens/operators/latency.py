@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions import alert_level, day_utc, floor_ratio, latency_tag
-from opslens.operators.asof import asof_join
+from opslens.operators.asof import asof_attach
 from opslens.operators.monitoring import waiting_count
 
 UTC = dt.timezone.utc
@@ -101,7 +101,7 @@ def alert_levels(probes: DataFrame, locks: DataFrame, preset: str = "bloat") ->
     rows = distinct_probes(probes).select("probe_id", "sampled_at", "latency_ms")
     if preset == "lock":
         snaps = waiting_count(locks).select(F.col("sampled_at").alias("snap_at"), "waiting_sessions")
-        rows = asof_join(rows, snaps, "sampled_at", "snap_at", ["waiting_sessions"])
+        rows = asof_attach(rows, [(snaps, "snap_at", "waiting_sessions")], "sampled_at")
         waiting = F.coalesce(F.col("waiting_sessions"), F.lit(0))
     else:
         waiting = None
