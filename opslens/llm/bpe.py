@@ -10,17 +10,15 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
 from itertools import chain
 
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
 from opslens.llm.chunks import split_chunks
-from opslens.llm.texts import id_and_text
+from opslens.llm.texts import derive, id_and_text
 
-SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+SCHEMA = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 #: How byte-level vocabularies split a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_PAIR = 1 << 62
@@ -152,16 +150,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
     with open(tokenizer_path, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def both(texts: list[str]) -> list[tuple[int, str, str]]:
         codec = _codec(sent.value)
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                ids = codec.encode(text)
-                rows.append((len(ids), sha(",".join(map(codec.digits.__getitem__, ids))), sha(codec.decode(ids))))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
-
-    return id_and_text(docs, id_col, text_col).mapInPandas(both, SCHEMA)
+        rows = []
+        for text in texts:
+            ids = codec.encode(text)
+            rows.append((len(ids), sha(",".join(map(codec.digits.__getitem__, ids))), sha(codec.decode(ids))))
+        return rows
+
+    return derive(id_and_text(docs, id_col, text_col), both, SCHEMA)

@@ -9,14 +9,12 @@ documents that pass the plain checks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslens.llm.texts import stored
+from opslens.llm.texts import derive, stored
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
@@ -25,7 +23,7 @@ MEASURES = ("chars_per_token", "byte_share", "entropy")
 #: How far a text of one token may lie outside a band; the allowance falls with the root of its tokens.
 NOISE = 2.5
 SCHEMA = (
-    "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "n_tokens long, chars_per_token double, byte_share double, entropy double"
 )
 
@@ -93,33 +91,30 @@ def _pieces(model: bytes) -> _Pieces:
 
 
 def measure(docs: DataFrame, model_path: str) -> DataFrame:
-    """Counts and tokenizer measures of every text in ``docs`` (doc_id, text, lang), as in ``SCHEMA``.
+    """Counts and tokenizer measures, as in ``SCHEMA``, in place of the ``text`` of ``docs``; other columns stay.
 
     ``entropy`` is that of the text's own token distribution, divided by its highest possible
     value for so many tokens.
     """
     with open(model_path, "rb") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
-    columns = [x.split()[0] for x in SCHEMA.split(", ")]
-
-    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = _pieces(sent.value)
-        for batch in batches:
-            rows = []
-            for doc, lang, text in zip(batch["doc_id"], batch["lang"], batch["text"], strict=True):
-                words = text.encode().split()
-                chars = len(text) - sum(map(text.count, SPACES))
-                ids = pieces.ids(words)
-                n = len(ids)
-                shares = np.unique(ids, return_counts=True)[1] / max(n, 1)
-                entropy = float(-(shares * np.log2(shares)).sum()) / math.log2(n) if n > 1 else 0.0
-                rows.append((
-                    doc, lang, len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words),
-                    n, chars / max(n, 1), float(pieces.is_byte[ids].mean()) if n else 0.0, entropy,
-                ))
-            yield pd.DataFrame(rows, columns=columns)
-
-    return docs.mapInPandas(task, SCHEMA)
+
+    def task(texts: list[str]) -> list[tuple]:
+        pieces, rows = _pieces(sent.value), []
+        for text in texts:
+            words = text.encode().split()
+            chars = len(text) - sum(map(text.count, SPACES))
+            ids = pieces.ids(words)
+            n = len(ids)
+            shares = np.unique(ids, return_counts=True)[1] / max(n, 1)
+            entropy = float(-(shares * np.log2(shares)).sum()) / math.log2(n) if n > 1 else 0.0
+            rows.append((
+                len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words),
+                n, chars / max(n, 1), float(pieces.is_byte[ids].mean()) if n else 0.0, entropy,
+            ))
+        return rows
+
+    return derive(docs, task, SCHEMA)
 
 
 def language_bands(measured: DataFrame, reach: float) -> DataFrame:
@@ -136,6 +131,28 @@ def language_bands(measured: DataFrame, reach: float) -> DataFrame:
     return quartiles.select(F.col("lang").alias("band_lang"), *bands)
 
 
+def judge_rows(rows: DataFrame, model_path: str, reach: float) -> DataFrame:
+    """``rows`` (text, lang and others) with measures, ``base_failed`` and ``kept`` in place of the text.
+
+    Measures are stored before the bands are learned from them, so each text is read once.
+    """
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    measured = stored(measure(rows, model_path).withColumn("base_failed", failed), "fertility")
+    bands = language_bands(measured.where(~F.col("base_failed")), reach)
+    chance = NOISE / F.sqrt(F.col("n_tokens"))  # short texts stray further from their language's middle
+    poor = (
+        (F.col("chars_per_token") < F.col("chars_per_token_low") - chance)
+        | (F.col("byte_share") > F.col("byte_share_high") + chance) | (F.col("entropy") < F.col("entropy_low") - chance)
+    )
+    return measured.join(bands, F.col("lang") == F.col("band_lang"), "left").withColumn(
+        "kept", ~F.col("base_failed") & ~F.coalesce(poor, F.lit(False))
+    )
+
+
+def _text_and_language(text_col: str, lang_col: str) -> list[Column]:
+    return [F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang")]
+
+
 def judge(
     docs: DataFrame, model_path: str, reach: float = 2.0,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -149,19 +166,15 @@ def judge(
     without a language form a group of their own, repeated rows are judged each, a null id
     stays null, and an empty table gives an empty result.
     """
-    texts = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-        F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
-    )
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    measured = stored(measure(texts, model_path).withColumn("base_failed", failed), "fertility")
-    bands = language_bands(measured.where(~F.col("base_failed")), reach)
-    chance = NOISE / F.sqrt(F.col("n_tokens"))  # short texts stray further from their language's middle
-    poor = (
-        (F.col("chars_per_token") < F.col("chars_per_token_low") - chance)
-        | (F.col("byte_share") > F.col("byte_share_high") + chance) | (F.col("entropy") < F.col("entropy_low") - chance)
-    )
-    return measured.join(bands, F.col("lang") == F.col("band_lang"), "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(poor, F.lit(False))).alias("kept"), *MEASURES,
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), *_text_and_language(text_col, lang_col))
+    return judge_rows(rows, model_path, reach).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *MEASURES
     )
+
+
+def keep_good(
+    docs: DataFrame, model_path: str, reach: float = 2.0, text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns; each row is judged by itself."""
+    rows = docs.select(F.struct("*").alias("row"), *_text_and_language(text_col, lang_col))
+    return judge_rows(rows, model_path, reach).where("kept").select("row.*")

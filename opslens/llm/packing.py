@@ -11,10 +11,11 @@ from __future__ import annotations
 import zlib
 from collections import deque
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -135,7 +136,7 @@ def pack(
     with open(tokenizer_path, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         as_bytes = lambda ids: np.array(ids, "<u4").tobytes()
         encoder = shared_encoder(("ids", hash(sent.value)), lambda: ChunkEncoder(sent.value, as_bytes))
         vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=True)
@@ -145,17 +146,13 @@ def pack(
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:
             for batch in batches:
-                for doc, values in zip(batch["doc_id"], encoder.encode(batch["text"]), strict=True):
+                for doc, values in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
                     yield doc, np.frombuffer(b"".join([*values, last]), "<u4")
 
-        rows: list[tuple] = []
         columns = [x.split()[0] for x in SCHEMA.split(", ")]
-        for doc, start, length, crc, total, sequence, offset in pack_stream(documents(), enders, window):
-            rows.append((None if pd.isna(doc) else int(doc), start, length, crc, total, first + sequence, offset))
-            if len(rows) >= 20_000:
-                yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-                rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-
-    return id_and_text(docs, id_col, text_col).mapInPandas(task, SCHEMA)
+        for pieces in batched(pack_stream(documents(), enders, window), 20_000):
+            arrays = [pa.array(values, pa.int64()) for values in zip(*pieces, strict=True)]
+            arrays[5] = pc.add(arrays[5], first)  # windows are counted per task
+            yield pa.RecordBatch.from_arrays(arrays, columns)
+
+    return id_and_text(docs, id_col, text_col).mapInArrow(task, SCHEMA)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.llm.components import components
-from opslens.llm.texts import id_and_text, stored
+from opslens.llm.texts import derive, id_and_text, stored
 
 #: The Hamming code on 31 bits: a word's syndrome is the xor of the positions (1 to 31) of its
 #: set bits; codewords have syndrome 0, and flipping the bit a syndrome names gives the nearest one.
@@ -47,13 +47,8 @@ def fingerprint(text: str, shingle: int) -> int:
 
 def fingerprints(texts: DataFrame, shingle: int) -> DataFrame:
     """``doc_id`` and ``code``, the fingerprint as a signed long."""
-
-    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "code": codes})
-
-    return texts.mapInPandas(task, "doc_id long, code long")
+    codes = lambda found: np.array([fingerprint(t, shingle) for t in found], np.uint64).view(np.int64)
+    return derive(texts, lambda found: [(int(x),) for x in codes(found)], "code long")
 
 
 def anchors(half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,16 +7,11 @@ kept in its cache.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.llm.chunks import ChunkEncoder, shared_encoder
-from opslens.llm.texts import id_and_text
-
-SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
+from opslens.llm.texts import derive, id_and_text
 
 
 def frequent_words(texts: DataFrame, most: int) -> list[str]:
@@ -56,15 +51,11 @@ def token_counts(
     lengths = {w: sum(x) for w, x in zip(words, ChunkEncoder(vocabulary, len).encode(words), strict=True)}
     sent = docs.sparkSession.sparkContext.broadcast((vocabulary, lengths))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(found: list[str]) -> list[tuple[int, bool]]:
         encoder = shared_encoder(
             ("lengths", hash(sent.value[0]), len(sent.value[1])), lambda: ChunkEncoder(sent.value[0], len, sent.value[1])
         )
-        for batch in batches:
-            tokens = [sum(x) for x in encoder.encode(batch["text"])]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": tokens,
-                "over_limit": [n > limit for n in tokens],
-            })
+        tokens = [sum(x) for x in encoder.encode(found)]
+        return [(n, n > limit) for n in tokens]
 
-    return texts.withColumn("n_bytes", F.octet_length("text").cast("long")).mapInPandas(count, SCHEMA)
+    return derive(texts.withColumn("n_bytes", F.octet_length("text").cast("long")), count, "n_tokens long, over_limit boolean")
