@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.llm import bpe, fertility, html_layout, line_chunks, minhash, packing, simhash, token_counts, url_filter
+from opslens.llm import bpe, fertility, html_layout, kneser_ney, line_chunks, minhash, packing, simhash, token_counts, url_filter
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -76,3 +76,8 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024."""
     return token_counts.token_counts(read(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model that learns from four fifths of them."""
+    return kneser_ney.score_texts(read(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
