@@ -107,15 +107,19 @@ class BytePairCodec:
                 out.append(self.special[part])
             else:
                 for piece in self.pieces.findall(part):
-                    out += merge_pairs([self.of_byte[b] for b in piece.encode()], self.merges)
+                    if (ids := self.known.get(piece)) is None:
+                        ids = self.known[piece] = tuple(merge_pairs([self.of_byte[b] for b in piece.encode()], self.merges))
+                        self.size += len(piece)
+                    out += ids
         return out
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of a text; chunks met before are looked up."""
+        """Token ids of a text; chunks and pieces met before are looked up."""
         chunks, known = split_chunks(text), self.known
         for chunk in set(chunks).difference(known):
-            known[chunk] = tuple(self._chunk(chunk))
-            self.size += len(chunk)
+            if chunk not in known:  # else it is also a piece of a chunk before it
+                known[chunk] = tuple(self._chunk(chunk))
+                self.size += len(chunk)
         ids = list(chain.from_iterable(map(known.__getitem__, chunks)))
         if self.size > self.most:
             known.clear()

@@ -1,8 +1,9 @@
-"""Removal of repeated multi-line chunks from a corpus.
+"""Removal of repeated multi-line chunks and paragraphs from a corpus.
 
 Each text is cut into chunks of a few lines.  Where a chunk ends depends only on the hashes of
 the lines around it, so a passage that many documents share is cut alike in all of them, even
-if lines were added above it.  A chunk that several documents hold stays in the one with the
+if lines were added above it.  A line of 50 words or more, which is a paragraph without line
+ends, is a chunk of its own.  A chunk that several documents hold stays in the one with the
 smallest id and is removed from the others.
 """
 
@@ -18,13 +19,18 @@ from pyspark.sql import functions as F
 #: A chunk ends after a line if the rolling hash of the last ``WINDOW`` lines is a multiple of ``DIVISOR``.
 WINDOW, DIVISOR = 2, 2
 LEAST_LINES, MOST_LINES = 2, 64
+PARAGRAPH_WORDS = 50
 MULTIPLIER, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
+def is_paragraph(line: str) -> bool:
+    return line.count(" ") >= PARAGRAPH_WORDS - 1 and len(line.split()) >= PARAGRAPH_WORDS
+
+
 def split_lines(text: str) -> list[str]:
     """Chunks of a text, each with the line ends it holds; joined, they give the text.
 
-    Chunks have 2 to 64 lines; only the last may have a single one.
+    Chunks have 2 to 64 lines, except for paragraphs, what stands before one, and the end of the text.
     """
     lines = text.split("\n")
     hashes = [xxhash.xxh3_64_intdigest(x.encode()) for x in lines]
@@ -33,7 +39,12 @@ def split_lines(text: str) -> list[str]:
     for i, value in enumerate(hashes):
         rolling = (rolling * MULTIPLIER + value - (hashes[i - WINDOW] * gone if i >= WINDOW else 0)) & MASK
         size = i + 1 - start
-        if size >= LEAST_LINES and (rolling >> 32) % DIVISOR == 0 or size == MOST_LINES:
+        if is_paragraph(lines[i]):
+            if size > 1:
+                chunks.append("\n".join(lines[start:i]))
+            chunks.append(lines[i])
+            start = i + 1
+        elif size >= LEAST_LINES and (rolling >> 32) % DIVISOR == 0 or size == MOST_LINES:
             chunks.append("\n".join(lines[start : i + 1]))
             start = i + 1
     if start < len(lines):
@@ -42,9 +53,9 @@ def split_lines(text: str) -> list[str]:
 
 
 def body_hash(chunk: str) -> int | None:
-    """Hash of a chunk's lines as a signed long; None for single lines and blank chunks, which always stay."""
+    """Hash of a chunk's lines as a signed long; None for short single lines and blank chunks, which always stay."""
     body = chunk.removesuffix("\n")
-    if "\n" not in body or not body.strip():
+    if not body.strip() or "\n" not in body and not is_paragraph(body):
         return None
     return xxhash.xxh3_64_intdigest(body.encode()) - (1 << 63)
 
@@ -69,7 +80,7 @@ def repeated_chunks(texts: DataFrame) -> DataFrame:
     Chunks are grouped by their hash and their text, which compares them byte by byte.  Hashes
     that two different chunks share are left alone.
     """
-    chunks = texts.where("doc_id is not null and instr(text, '\\n') > 0").mapInPandas(
+    chunks = texts.where("doc_id is not null and text is not null").mapInPandas(
         _chunk_rows, "doc_id long, hash long, chunk string, again boolean"
     )
     equal = chunks.groupBy("hash", "chunk").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.max("again").alias("again"))
@@ -107,7 +118,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` with repeated multi-line chunks removed from ``text_col``; all rows and columns stay.
 
     The first copy of a chunk stays: in the document of smallest id, at its first place there.
-    Texts without line ends never change.  Null texts stay null, rows without an id stay as they
+    A text of a single line changes only if that is a repeated paragraph.  Null texts stay null, rows without an id stay as they
     are, rows that share an id count as one document, and an empty table stays empty.
     """
     repeats = repeated_chunks(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
