@@ -48,7 +48,7 @@ class ChunkEncoder:
 
     def __init__(
         self, tokenizer_json: str, value: Callable[[list[int]], Any], known: dict[str, Any] | None = None,
-        most: int = 12_000_000,
+        most: int = 20_000_000,
     ) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
         from tokenizers import Tokenizer

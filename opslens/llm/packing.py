@@ -31,30 +31,31 @@ BREAK_STEP = 128
 BLOCK = 1 << 20
 
 
-def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int) -> list[int]:
+def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, least: int = 1) -> list[int]:
     """Positions where windows end, the last of ``ends`` included.
 
     ``ends`` are ascending token positions, at most ``window`` apart, where a window may end,
     and ``penalties`` what each costs.  A window is padded to full length unless its length is
-    a power of two, which needs no padding.
+    a power of two from ``least`` on, which needs no padding.
     """
     points = np.concatenate(([0], ends))
     exact: dict[int, list[int]] = {}
-    for power in (1 << k for k in range(window.bit_length())):
+    for power in (1 << k for k in range(least.bit_length() - 1, window.bit_length())):
         at = np.searchsorted(points, points - power)
         for i in np.flatnonzero((points[at] == points - power) & (points >= power)):
             exact.setdefault(int(i), []).append(int(at[i]))
     positions, costs = points.tolist(), [0.0, *penalties.tolist()]
     best, source = [0.0] * len(positions), [0] * len(positions)
     queue = deque([(0.0, 0)])  # (cost up to a cut plus its position, cut), ascending in both
-    for i in range(1, len(positions)):
-        here = positions[i]
+    for i, here in enumerate(positions[1:], 1):
         while positions[queue[0][1]] < here - window:
             queue.popleft()
-        value, start = queue[0][0] + window - here, queue[0][1]
-        for j in exact.get(i, ()):
-            if best[j] < value:
-                value, start = best[j], j
+        value, start = queue[0]
+        value += window - here
+        if i in exact:
+            for j in exact[i]:
+                if best[j] < value:
+                    value, start = best[j], j
         best[i], source[i] = value + costs[i] + WINDOW_COST, start
         key = best[i] + here
         while queue and queue[-1][0] >= key:
@@ -92,7 +93,8 @@ def pack_stream(
         nonlocal held, size
         ids = np.concatenate([x[3] for x in held])
         doc_ends = np.cumsum([len(x[3]) for x in held])
-        cuts = choose_cuts(*_candidates(ids, doc_ends, enders, window), window)
+        # Tiny windows only help to place what is left at the end of the stream.
+        cuts = choose_cuts(*_candidates(ids, doc_ends, enders, window), window, 1 if last else max(1, window // 8))
         done, k, at = cuts if last else cuts[:-1], 0, 0  # at: the block's position where document k begins
         begin = 0
         for cut in done:
