@@ -22,6 +22,8 @@ REPEAT_WINDOW = 8
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 #: How far a text of one token may lie outside a band; the allowance falls with the root of its tokens.
 NOISE = 2.5
+#: Languages whose bands are sent to all workers, under 100 bytes each.
+MOST_BROADCAST = 50_000
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "n_tokens long, chars_per_token double, byte_share double, entropy double"
@@ -138,7 +140,9 @@ def judge_rows(rows: DataFrame, model_path: str, reach: float) -> DataFrame:
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = stored(measure(rows, model_path).withColumn("base_failed", failed), "fertility")
-    bands = language_bands(measured.where(~F.col("base_failed")), reach)
+    bands = stored(language_bands(measured.where(~F.col("base_failed")), reach), "language-bands")
+    if bands.count() <= MOST_BROADCAST:  # else languages are dirty, and an ordinary join spreads them
+        bands = F.broadcast(bands)
     chance = NOISE / F.sqrt(F.col("n_tokens"))  # short texts stray further from their language's middle
     poor = (
         (F.col("chars_per_token") < F.col("chars_per_token_low") - chance)
