@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from opslens.llm.chunks import split_chunks
-from opslens.llm.texts import derive, id_and_text
+from opslens.llm.texts import derive, id_and_text, kept_by_worker
 
 SCHEMA = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 #: How byte-level vocabularies split a text before merging.
@@ -131,18 +131,6 @@ class BytePairCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-_CODECS: dict[int, BytePairCodec] = {}
-
-
-def _codec(tokenizer_json: str) -> BytePairCodec:
-    """The worker's codec, kept for later tasks."""
-    key = hash(tokenizer_json)
-    if key not in _CODECS:
-        _CODECS.clear()
-        _CODECS[key] = BytePairCodec(tokenizer_json)
-    return _CODECS[key]
-
-
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text, decode the ids again, and return digests of both.
 
@@ -155,7 +143,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def both(texts: list[str]) -> list[tuple[int, str, str]]:
-        codec = _codec(sent.value)
+        codec = kept_by_worker(("codec", hash(sent.value)), lambda: BytePairCodec(sent.value))
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         rows = []
         for text in texts:

@@ -48,7 +48,7 @@ class ChunkEncoder:
 
     def __init__(
         self, tokenizer_json: str, value: Callable[[list[int]], Any], known: dict[str, Any] | None = None,
-        most: int = 20_000_000,
+        most: int = 16_000_000,
     ) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
         from tokenizers import Tokenizer
@@ -72,14 +72,3 @@ class ChunkEncoder:
                 self.values.update(zip(new, (self.value(x.ids) for x in found), strict=True))
                 self.size += sum(map(len, new))
             yield list(map(self.values.__getitem__, chunks))
-
-
-_ENCODERS: dict[tuple, ChunkEncoder] = {}
-
-
-def shared_encoder(key: tuple, make: Callable[[], ChunkEncoder]) -> ChunkEncoder:
-    """The worker's encoder for ``key``; it outlives the task, so later tasks find it warm."""
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = make()
-    return _ENCODERS[key]

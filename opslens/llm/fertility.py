@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslens.llm.texts import derive, stored
+from opslens.llm.texts import derive, kept_by_worker, stored
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
@@ -81,17 +81,6 @@ class _Pieces:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
 
 
-_PIECES: dict[int, _Pieces] = {}
-
-
-def _pieces(model: bytes) -> _Pieces:
-    key = hash(model)
-    if key not in _PIECES:
-        _PIECES.clear()
-        _PIECES[key] = _Pieces(model)
-    return _PIECES[key]
-
-
 def measure(docs: DataFrame, model_path: str) -> DataFrame:
     """Counts and tokenizer measures, as in ``SCHEMA``, in place of the ``text`` of ``docs``; other columns stay.
 
@@ -102,7 +91,7 @@ def measure(docs: DataFrame, model_path: str) -> DataFrame:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def task(texts: list[str]) -> list[tuple]:
-        pieces, rows = _pieces(sent.value), []
+        pieces, rows = kept_by_worker(("pieces", hash(sent.value)), lambda: _Pieces(sent.value)), []
         for text in texts:
             words = text.encode().split()
             chars = len(text) - sum(map(text.count, SPACES))
@@ -143,7 +132,7 @@ def judge_rows(rows: DataFrame, model_path: str, reach: float) -> DataFrame:
     bands = stored(language_bands(measured.where(~F.col("base_failed")), reach), "language-bands")
     if bands.count() <= MOST_BROADCAST:  # else languages are dirty, and an ordinary join spreads them
         bands = F.broadcast(bands)
-    chance = NOISE / F.sqrt(F.col("n_tokens"))  # short texts stray further from their language's middle
+    chance = NOISE / F.sqrt(F.greatest("n_tokens", F.lit(1)))  # short texts stray further from their language's middle
     poor = (
         (F.col("chars_per_token") < F.col("chars_per_token_low") - chance)
         | (F.col("byte_share") > F.col("byte_share_high") + chance) | (F.col("entropy") < F.col("entropy_low") - chance)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.llm.shared_arrays import map_array, write_array
-from opslens.llm.texts import derive
+from opslens.llm.texts import derive, kept_by_worker
 from opslens.llm.word_hashes import WordHasher
 from opslens.session import run_dir
 
@@ -257,16 +257,6 @@ class Scorer:
         return list(zip(lengths.tolist(), *(x.tolist() for x in sums), strict=True))
 
 
-_SCORERS: dict[Model, Scorer] = {}
-
-
-def _scorer(model: Model) -> Scorer:
-    if model not in _SCORERS:
-        _SCORERS.clear()
-        _SCORERS[model] = Scorer(model)
-    return _SCORERS[model]
-
-
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the documents that are not ``held_out`` and score all of them.
 
@@ -281,7 +271,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         F.col("row")[id_col].cast("long").alias("doc_id"), "held_out", F.coalesce(F.col("row")[text_col], F.lit("")).alias("text")
     )
     model = train(rows.where(~F.col("held_out")))
-    scored = derive(rows, lambda texts: _scorer(model).score(texts), "n_tokens long, n_known long, base_score double, score double")
+    scored = derive(rows, lambda texts: kept_by_worker(model, lambda: Scorer(model)).score(texts), "n_tokens long, n_known long, base_score double, score double")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.totals.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

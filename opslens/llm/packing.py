@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from opslens.llm.chunks import ChunkEncoder, shared_encoder
-from opslens.llm.texts import id_and_text
+from opslens.llm.chunks import ChunkEncoder
+from opslens.llm.texts import id_and_text, kept_by_worker
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: Cost of a window, of ending one inside a document, and of ending one inside a sentence, in padding tokens.
@@ -140,7 +140,7 @@ def pack(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         as_bytes = lambda ids: np.array(ids, "<u4").tobytes()
-        encoder = shared_encoder(("ids", hash(sent.value)), lambda: ChunkEncoder(sent.value, as_bytes))
+        encoder = kept_by_worker(("ids", hash(sent.value)), lambda: ChunkEncoder(sent.value, as_bytes))
         vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=True)
         enders = np.zeros(max(end_id, *vocabulary.values()) + 1, bool)
         enders[[i for token, i in vocabulary.items() if token.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True

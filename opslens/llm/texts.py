@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,6 +49,20 @@ def derive(
     return rows.mapInArrow(task, StructType([*kept, *added]))
 
 
+_KEPT: dict[tuple, Any] = {}
+
+
+def kept_by_worker(key: tuple, make: Callable[[], Any]) -> Any:
+    """What ``make`` builds for ``key``; it outlives the task, so later tasks find it warm.
+
+    A worker keeps one such object, so the caches of different jobs never add up.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, which also cuts its lineage."""
     path = run_dir(df.sparkSession, label)

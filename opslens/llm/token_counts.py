@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslens.llm.chunks import ChunkEncoder, shared_encoder
-from opslens.llm.texts import derive, id_and_text
+from opslens.llm.chunks import ChunkEncoder
+from opslens.llm.texts import derive, id_and_text, kept_by_worker
 
 
 def frequent_words(texts: DataFrame, most: int) -> list[str]:
@@ -26,11 +26,10 @@ def frequent_words(texts: DataFrame, most: int) -> list[str]:
     merged = (
         words.groupBy(F.expr("part div 256").alias("part"))
         .agg(F.expr(f"approx_top_k_accumulate(word, {4 * most})").alias("sketch"))
-        .agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+        .groupBy(F.lit("all")).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))  # no row if there is no word
         .select(F.expr(f"approx_top_k_estimate(sketch, {most})").alias("top"))
     )
-    top = merged.first()["top"]
-    return [x["item"] for x in top or []]
+    return [x["item"] for row in merged.collect() for x in row["top"]]
 
 
 def token_counts(
@@ -52,7 +51,7 @@ def token_counts(
     sent = docs.sparkSession.sparkContext.broadcast((vocabulary, lengths))
 
     def count(found: list[str]) -> list[tuple[int, bool]]:
-        encoder = shared_encoder(
+        encoder = kept_by_worker(
             ("lengths", hash(sent.value[0]), len(sent.value[1])), lambda: ChunkEncoder(sent.value[0], len, sent.value[1])
         )
         tokens = [sum(x) for x in encoder.encode(found)]
