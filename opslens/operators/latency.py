@@ -148,9 +148,11 @@ def incident_spans(probes: DataFrame, limit_ms: int = 1000, gap_minutes: int = 5
 
 def spans_of(alerting: DataFrame, gap_minutes: int) -> DataFrame:
     """Session windows of alerting probes per query (shared by batch and stream)."""
-    spans = alerting.groupBy("query_name", F.session_window("sampled_at", f"{gap_minutes} minutes").alias("s")).agg(
+    # A session window still takes a row exactly one gap later, so the gap is a microsecond shorter.
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
+    spans = alerting.groupBy("query_name", F.session_window("sampled_at", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("probes"), F.max("latency_ms").alias("max_ms")
     )
     return spans.select(
-        "query_name", F.col("s.start").alias("span_start"), F.col("s.end").alias("span_end"), "probes", "max_ms"
+        "query_name", F.col("s.start").alias("span_start"), (F.col("s.end") + F.expr("interval 1 microsecond")).alias("span_end"), "probes", "max_ms"
     )

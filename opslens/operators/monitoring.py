@@ -277,7 +277,7 @@ def wait_chain(locks: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def root_blockers(locks: DataFrame, max_rounds: int = 64) -> DataFrame:
+def root_blockers(locks: DataFrame) -> DataFrame:
     """Roots of the blocking trees per snapshot with the sessions they hold up and the chain depth.
 
     Edges waiter -> blocker come from the strict wait chain.  Simple paths into each
@@ -301,7 +301,7 @@ def root_blockers(locks: DataFrame, max_rounds: int = 64) -> DataFrame:
     paths = materialize(paths)
     found = paths
     frontier = paths
-    for _ in range(max_rounds):
+    while True:
         grown = (
             frontier.join(edges.withColumnRenamed("b", "head"), ["sampled_at", "head"])
             .filter(~F.array_contains("seen", F.col("w")))

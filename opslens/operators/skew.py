@@ -140,10 +140,12 @@ def heavy_hitter_skus(
 
     Each task builds a bounded sketch (``tracked`` counters) and sketches merge; the
     estimate error is far below 1 % of the rows.  Values estimated above the
-    threshold minus half a point are reported, which keeps every true heavy hitter
-    and nothing under ``min_share - 0.01``.
+    threshold minus half a point (or half of a threshold below one point) are reported,
+    which keeps every true heavy hitter.
     """
-    k = int(math.ceil(1.0 / max(min_share - 0.005, 1e-6)))
+    slack = min(0.005, min_share / 2)
+    k = math.ceil(1 / (min_share - slack))
+    tracked = max(tracked, 10 * k)
     sketch = lines.agg(
         F.count(F.lit(1)).alias("total"),
         F.expr(f"approx_top_k({column}, {k}, {tracked})").alias("top"),
@@ -154,7 +156,7 @@ def heavy_hitter_skus(
         "total",
     )
     return items.filter(
-        F.col(column).isNotNull() & (F.col("approx_rows") >= F.lit(min_share - 0.005) * F.col("total"))
+        F.col(column).isNotNull() & (F.col("approx_rows") >= F.lit(min_share - slack) * F.col("total"))
     ).select(column, "approx_rows")
 
 

@@ -22,8 +22,6 @@ UTC = dt.timezone.utc
 DEFAULT_HORIZON = dt.datetime(2026, 3, 9, tzinfo=UTC)
 DEFAULT_AS_OF = dt.datetime(2026, 3, 16, tzinfo=UTC)
 DRILL_PREFIX = "drill_"
-# Largest rank list (rows) shipped to every task instead of shuffled.
-BROADCAST_RANKS_MAX = 4_000_000
 
 
 def _ts(value: dt.datetime) -> Column:
@@ -151,17 +149,15 @@ def _hit_rounds(rn: Column, offsets: list[int], width: int) -> Column:
     return F.filter(rounds, lambda i: (rn > F.element_at(offs, i)) & (rn <= F.element_at(offs, i) + width))
 
 
-def ranked_tenant_orders(orders: DataFrame, tenant: int, seed_rows: int) -> DataFrame:
-    """(order_id, rn) of the tenant's first ``seed_rows`` orders by id.
+def ranked_tenant_orders(orders: DataFrame, tenant: int, offsets: list[int], width: int) -> DataFrame:
+    """(order_id, rn) of the tenant's first orders by id, as far as any round's window reaches.
 
-    No round window reaches past rank seed_rows, so only that many ranks are needed:
-    a distributed top-k keeps them, and the numbering runs over a set bounded by the
-    parameter, not by the tenant's size.
+    A distributed top-k keeps them, and the numbering runs over a set bounded by the
+    parameters, not by the tenant's size.
     """
-    head = orders.filter(F.col("tenant_id") == tenant).select("order_id").orderBy("order_id").limit(seed_rows)
-    ranked = head.withColumn("rn", F.row_number().over(Window.orderBy("order_id")))
-    # The rank list holds at most seed_rows (id, rank) pairs, 16 bytes each.
-    return F.broadcast(ranked) if seed_rows <= BROADCAST_RANKS_MAX else ranked
+    reach = max(offsets, default=0) + width
+    head = orders.filter(F.col("tenant_id") == tenant).select("order_id").orderBy("order_id").limit(reach)
+    return head.withColumn("rn", F.row_number().over(Window.orderBy("order_id")))
 
 
 def _filler(id_col: Column, last_round: Column, width: int) -> Column:
@@ -179,7 +175,7 @@ def churn_tenant_orders(
 ) -> DataFrame:
     """Final state of one tenant's orders after the batch churn rounds, folded in one pass."""
     offsets = churn_offsets(rounds, batch, seed_rows)
-    ranks = ranked_tenant_orders(orders, tenant, seed_rows)
+    ranks = ranked_tenant_orders(orders, tenant, offsets, batch)
     rows = orders.filter(F.col("tenant_id") == tenant).join(ranks, "order_id", "left")
     hits = F.coalesce(_hit_rounds(F.col("rn"), offsets, batch), F.array().cast("array<int>"))
     with_hits = rows.withColumn("_hits", hits)
@@ -215,7 +211,7 @@ def churn_order_items(
 ) -> DataFrame:
     """Final state of the order lines of one tenant's churned orders, folded in one pass."""
     offsets = churn_offsets(rounds, batch, seed_rows)
-    ranks = ranked_tenant_orders(orders, tenant, seed_rows)
+    ranks = ranked_tenant_orders(orders, tenant, offsets, item_batch)
     tenant_orders = orders.filter(F.col("tenant_id") == tenant).select("order_id").join(ranks, "order_id", "left")
     rows = lines.join(tenant_orders, "order_id")
     hits = F.coalesce(_hit_rounds(F.col("rn"), offsets, item_batch), F.array().cast("array<int>"))

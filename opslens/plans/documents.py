@@ -118,10 +118,15 @@ def positive_integer(v: Column) -> Column:
 # --- loading --------------------------------------------------------------------
 
 def parse_plans(plans: DataFrame) -> DataFrame:
-    """Plan rows with ``v`` (the parsed VARIANT) and ``parsed``: one JSON object, nothing after it."""
-    v = F.try_parse_json("doc")
-    whole = F.rtrim(F.regexp_replace("doc", r"\s+$", "")).endswith("}")
-    return plans.withColumn("v", v).withColumn("parsed", is_object(F.col("v")) & whole).withColumn(
+    """Plan rows with ``v`` (the parsed VARIANT) and ``parsed``: one JSON object, nothing after it.
+
+    The parser stops after the first value, so it is given a list, which what follows the
+    object would break or lengthen.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), "doc", F.lit("]")))
+    alone = F.coalesce(F.size(as_list(F.col("v"))) == 1, F.lit(False))
+    v = F.when(alone, F.try_variant_get("v", "$[0]", "variant"))
+    return plans.withColumn("v", listed).withColumn("v", v).withColumn("parsed", F.coalesce(is_object(F.col("v")), F.lit(False))).withColumn(
         "v", F.when(F.col("parsed"), F.col("v"))
     )
 
@@ -309,7 +314,14 @@ def plan_sections(plans: DataFrame) -> DataFrame:
     return items.select("plan_id", "section", (F.col("pos") + 1).cast("int").alias("position"), item.alias("item"))
 
 
-_OFFSET_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$"
+_OFFSET_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
+def _instant(text: Column) -> Column:
+    """The instant of an ISO time with a UTC offset, else NULL; seconds and offset minutes may be left out."""
+    full = F.regexp_replace(text, r"(T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+    full = F.regexp_replace(F.regexp_replace(full, r"([+-]\d{2})$", "$1:00"), r"([+-]\d{2})(\d{2})$", "$1:$2")
+    return F.when(text.rlike(_OFFSET_TIME), F.try_to_timestamp(full))
 
 
 def with_window_bounds(df: DataFrame, window: str = "window") -> DataFrame:
@@ -320,8 +332,8 @@ def with_window_bounds(df: DataFrame, window: str = "window") -> DataFrame:
         "_a": F.trim(F.element_at("_parts", 1)),
         "_b": F.trim(F.element_at("_parts", 2)),
     }).withColumns({
-        "_start": F.when(F.col("_a").rlike(_OFFSET_TIME), F.try_to_timestamp(F.col("_a"))),
-        "_end": F.when(F.col("_b").rlike(_OFFSET_TIME), F.try_to_timestamp(F.col("_b"))),
+        "_start": _instant(F.col("_a")),
+        "_end": _instant(F.col("_b")),
     })
     both = F.col("_start").isNotNull() & F.col("_end").isNotNull()
     return staged.withColumns({
@@ -340,7 +352,7 @@ def plan_windows(plans: DataFrame) -> DataFrame:
 
 
 # Threshold rule: metric words, comparison, number, optional unit of letters or %.
-RULE_PATTERN = r"^\s*([A-Za-z_][\w.\-]*(?:\s+[\w.\-]+)*?)\s*(>=|<=|>|<|=)\s*([-+]?\d+(?:\.\d+)?)\s*([A-Za-z]+|%)?\s*$"
+RULE_PATTERN = r"^\s*([^\s<>=]+(?:\s+[^\s<>=]+)*?)\s*(>=|<=|>|<|=)\s*([-+]?\d+(?:\.\d+)?)\s*([A-Za-z]+|%)?\s*$"
 
 
 def parse_abort_rules(plans: DataFrame) -> DataFrame:
