@@ -17,6 +17,16 @@ def stale_drill_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.stale_drill_sessions(_t(spark, data_dir, "session_samples"))
 
 
+def sessions_by_name_or_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of the drill's lock holder, and those whose query mentions vacuum."""
+    return mon.sessions_by_name_or_text(_t(spark, data_dir, "session_samples"))
+
+
+def vacuum_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bloated tables with the long transaction that keeps their dead rows from being reclaimed."""
+    return mon.vacuum_blockers(_t(spark, data_dir, "table_stats_samples"), _t(spark, data_dir, "session_samples"))
+
+
 def table_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest health row of each table (optionally of one schema and some names)."""
     return mon.table_health_report(_t(spark, data_dir, "table_stats_samples"))

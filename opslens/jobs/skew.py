@@ -48,6 +48,14 @@ def sku_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew.sku_line_totals(_lines(spark, data_dir))
 
 
+def colocated_order_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store orders and order lines by order, then total every order without moving a row again."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    orders = skew.store_bucketed(read_table(spark, data_dir, "tenant_orders"), run_dir(spark, "orders-by-order"), "order_id", n)
+    lines = skew.store_bucketed(_lines(spark, data_dir), run_dir(spark, "lines-by-order"), "order_id", n)
+    return skew.gross_of_colocated(orders, lines)
+
+
 def rebuild_and_verify(spark: SparkSession, data_dir: str, key: str = "item_id", n: int = 8) -> DataFrame:
     """Write order_lines distributed by ``key`` into a fresh shared folder, then prove it."""
     before = _lines(spark, data_dir)

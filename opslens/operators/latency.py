@@ -10,12 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions import alert_level, day_utc, floor_ratio, latency_tag
 from opslens.operators.asof import asof_attach
 from opslens.operators.monitoring import waiting_count
+from opslens.operators.skew import replicate_small
+from opslens.session import materialize
 
 UTC = dt.timezone.utc
 # End of the calm period before the first drill.
@@ -42,6 +44,15 @@ def _baseline_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per.select(*keys, "samples", floor_div(F.col("_sum"), F.col("samples")).alias("baseline_ms"))
 
 
+def small_copy(summary: DataFrame) -> DataFrame:
+    """A summary of few groups, worked out once and broadcast if its counted size allows.
+
+    The planner estimates such a summary from the size of its input, so without this it
+    would shuffle all probes on a handful of query names once there are many of them.
+    """
+    return replicate_small(materialize(summary))
+
+
 def latency_baseline(probes: DataFrame, until: dt.datetime = DEFAULT_UNTIL) -> DataFrame:
     """Per query name: samples and floor of the mean latency before ``until``."""
     calm = distinct_probes(probes.filter(F.col("sampled_at") < _ts(until)))
@@ -51,7 +62,7 @@ def latency_baseline(probes: DataFrame, until: dt.datetime = DEFAULT_UNTIL) -> D
 def run_baselines(probes: DataFrame, minutes: int = 60) -> DataFrame:
     """Per run and query: baseline from the first ``minutes`` after the run's first probe."""
     starts = probes.groupBy("run_id").agg(F.min("sampled_at").alias("_start"))
-    early = probes.join(starts, "run_id").filter(
+    early = probes.join(small_copy(starts), "run_id").filter(
         (F.col("sampled_at") >= F.col("_start"))
         & (F.col("sampled_at") < F.col("_start") + F.make_dt_interval(mins=F.lit(minutes)))
     )
@@ -70,7 +81,8 @@ def store_baseline(baselines: DataFrame, path: str) -> None:
 
 def read_baseline(spark, path: str) -> DataFrame:
     """Read the stored run baselines back in their column order."""
-    return spark.read.parquet(path).select("run_id", "query_name", "samples", "baseline_ms")
+    schema = "run_id string, query_name string, samples bigint, baseline_ms bigint"  # else run 007 would be read as 7
+    return spark.read.schema(schema).parquet(path).select("run_id", "query_name", "samples", "baseline_ms")
 
 
 def tag_probes(probes: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -78,7 +90,7 @@ def tag_probes(probes: DataFrame, baseline: DataFrame) -> DataFrame:
 
     Shared by the batch job and the streaming job (a stream-static join).
     """
-    joined = probes.join(baseline.select("query_name", "baseline_ms"), "query_name", "left")
+    joined = probes.join(small_copy(baseline.select("query_name", "baseline_ms")), "query_name", "left")
     return joined.select(
         "probe_id",
         "run_id",
@@ -140,14 +152,38 @@ def late_probe_counts(probes: DataFrame, allowed_minutes: float = 10) -> DataFra
     )
 
 
+def _merged_spans(spans: DataFrame, keys: Sequence[str], gap_us: int) -> DataFrame:
+    """Spans (first, last, probes, max_ms) of equal ``keys``, joined where less than the gap lies between them."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) >= gap_us
+    begins = spans.withColumn("_begins", F.coalesce(apart, F.lit(True)).cast("int"))
+    numbered = begins.withColumn("_span", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_span").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum("probes").alias("probes"), F.max("max_ms").alias("max_ms"),
+    ).drop("_span")
+
+
 def incident_spans(probes: DataFrame, limit_ms: int = 1000, gap_minutes: int = 5) -> DataFrame:
-    """Runs of alerting probes per query, consecutive ones less than the gap apart."""
-    alerting = distinct_probes(probes).filter(F.col("latency_ms") >= limit_ms)
-    return spans_of(alerting, gap_minutes)
+    """Runs of alerting probes per query, consecutive ones less than the gap apart.
+
+    Probes are joined into spans within each hour first, so only those few spans, not all
+    probes of a busy query, are put in order by one task.
+    """
+    gap_us = gap_minutes * 60_000_000
+    alerting = distinct_probes(probes.filter(F.col("latency_ms") >= limit_ms)).filter(F.col("sampled_at").isNotNull())
+    single = alerting.select(
+        "query_name", F.floor(F.unix_micros("sampled_at") / 3_600_000_000).alias("_hour"),
+        F.col("sampled_at").alias("first"), F.col("sampled_at").alias("last"),
+        F.lit(1).cast("bigint").alias("probes"), F.col("latency_ms").alias("max_ms"),
+    )
+    spans = _merged_spans(_merged_spans(single, ["query_name", "_hour"], gap_us).drop("_hour"), ["query_name"], gap_us)
+    span_end = F.timestamp_micros(F.unix_micros("last") + gap_us)
+    return spans.select("query_name", F.col("first").alias("span_start"), span_end.alias("span_end"), "probes", "max_ms")
 
 
 def spans_of(alerting: DataFrame, gap_minutes: int) -> DataFrame:
-    """Session windows of alerting probes per query (shared by batch and stream)."""
+    """Session windows of alerting probes per query, as a stream keeps them."""
     # A session window still takes a row exactly one gap later, so the gap is a microsecond shorter.
     gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
     spans = alerting.groupBy("query_name", F.session_window("sampled_at", gap).alias("s")).agg(

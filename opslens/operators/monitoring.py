@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions import dead_pct, dead_ratio, minute_of, seconds_between
+from opslens.operators.asof import asof_join
 from opslens.session import materialize
 
 UTC = dt.timezone.utc
@@ -66,6 +67,37 @@ def session_report(
     ).orderBy(F.col("xact_age_s").desc_nulls_last())
 
 
+def sessions_by_name_or_text(sessions: DataFrame, app: str = "drill_holder", text: str = "vacuum") -> DataFrame:
+    """Session rows of one application, or whose query holds a text (in any case)."""
+    mentions = F.lower("query").contains(F.lower(F.lit(text)))
+    return sessions.filter((F.col("application_name") == app) | mentions).select(
+        "sampled_at", "node_name", "pid", "state", "application_name", "backend_xmin",
+        seconds_between(F.col("query_start"), F.col("sampled_at")).alias("run_s"),
+        F.substring("query", 1, 80).alias("query_head"),
+    )
+
+
+def vacuum_blockers(stats: DataFrame, sessions: DataFrame, min_dead: int = 10_000, minutes: float = 5) -> DataFrame:
+    """Bloated tables with the oldest long transaction on their node, which keeps dead rows from being reclaimed.
+
+    Sessions are reduced to the oldest transaction of each snapshot before tables look theirs up.
+    """
+    age_us = _micros_since(F.col("xact_start"), F.col("sampled_at"))
+    oldest = F.when(age_us > int(minutes * 60_000_000), F.struct(
+        "xact_start", F.col("pid").isNull().alias("no_pid"), "pid", F.col("application_name").isNull().alias("no_app"), "application_name",
+    ))
+    snapshots = sessions.groupBy("node_name", F.col("sampled_at").alias("snapshot_at")).agg(F.min(oldest).alias("blocker"))
+    bloated = stats.filter(F.col("n_dead_tup") > min_dead).select(
+        "sampled_at", "node_name", "schemaname", "relname", "n_dead_tup", "last_autovacuum"
+    )
+    found = asof_join(bloated, snapshots, "sampled_at", "snapshot_at", ["snapshot_at", "blocker"], by=["node_name"])
+    return found.select(
+        *bloated.columns, "snapshot_at", F.col("blocker.pid").alias("blocker_pid"),
+        F.col("blocker.application_name").alias("blocker_app"),
+        seconds_between(F.col("blocker.xact_start"), F.col("snapshot_at")).alias("xact_age_s"),
+    )
+
+
 def connection_pct(sessions: DataFrame, max_connections: int = 200, limit_pct: float = 80) -> DataFrame:
     """Sessions per node and snapshot as a percentage of the connection limit."""
     counts = sessions.groupBy("sampled_at", "node_name").agg(F.count(F.lit(1)).alias("sessions"))

@@ -121,3 +121,25 @@ SELECT sampled_at, node_name, pid, application_name,
 FROM session_samples
 WHERE state = 'active' AND epoch_us(sampled_at) - epoch_us(query_start) > 3000000
 """
+
+SESSIONS_BY_NAME_OR_TEXT_SQL = f"""
+SELECT sampled_at, node_name, pid, state, application_name, backend_xmin,
+       {_SECS.format(start='query_start', end='sampled_at')} AS run_s, left(query, 80) AS query_head
+FROM session_samples WHERE application_name = 'drill_holder' OR contains(lower(query), 'vacuum')
+"""
+
+VACUUM_BLOCKERS_SQL = f"""
+WITH t AS (
+    SELECT t.*, (SELECT max(s.sampled_at) FROM session_samples s
+                 WHERE s.node_name = t.node_name AND s.sampled_at <= t.sampled_at) AS snapshot_at
+    FROM table_stats_samples t WHERE n_dead_tup > 10000
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY node_name, sampled_at ORDER BY xact_start, pid, application_name) AS rn
+    FROM session_samples WHERE xact_start IS NOT NULL
+)
+SELECT t.sampled_at, t.node_name, t.schemaname, t.relname, t.n_dead_tup, t.last_autovacuum, t.snapshot_at,
+       r.pid AS blocker_pid, r.application_name AS blocker_app,
+       {_SECS.format(start='r.xact_start', end='t.snapshot_at')} AS xact_age_s
+FROM t LEFT JOIN ranked r ON r.rn = 1 AND r.node_name = t.node_name AND r.sampled_at = t.snapshot_at
+    AND r.xact_start < r.sampled_at - INTERVAL 5 MINUTE
+"""

@@ -10,6 +10,7 @@ subqueries (one value computed once), never as a cartesian product.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -255,6 +256,25 @@ def colocate(a: DataFrame, b: DataFrame, key: str, n: int) -> tuple[DataFrame, D
     return a.repartition(n, F.col(key)), b.repartition(n, F.col(key))
 
 
+def store_bucketed(df: DataFrame, path: str, key: str, n: int) -> DataFrame:
+    """Write ``df`` as a table of ``n`` buckets by ``key`` and read it; joins and groupings on the key need no exchange."""
+    table = "bucketed_" + uuid.uuid4().hex
+    writer = df.repartition(n, F.col(key)).write.bucketBy(n, key).sortBy(key)
+    writer.option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def gross_of_colocated(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines and gross value of every order that has lines; both tables are bucketed by ``order_id``.
+
+    The merge hint keeps the planner from broadcasting a side, which would move rows that already lie together.
+    """
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("qty") * F.col("price")).cast("decimal(38,2)").alias("gross")
+    )
+    return orders.select("order_id").hint("merge").join(per_order, "order_id")
+
+
 def salted_join(
     big: DataFrame, small: DataFrame, key: str, hot_keys: Sequence, salts: int = 16, how: str = "inner",
     salt_of: str | None = None,

@@ -49,3 +49,9 @@ SELECT column_name AS "column", distinct_values, top_share_pct, max_bucket_share
 FROM e"""
 )
 
+
+COLOCATED_ORDER_GROSS_SQL = """
+SELECT o.order_id, l.lines, l.gross FROM tenant_orders o
+JOIN (SELECT order_id, count(*) AS lines, CAST(sum(qty * price) AS DECIMAL(38, 2)) AS gross
+      FROM order_lines GROUP BY order_id) l ON o.order_id = l.order_id
+"""

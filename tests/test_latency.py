@@ -86,3 +86,40 @@ def test_log_lines_kept_when_unparsable(spark):
     assert not rows[3].parsed and rows[3].name is None and not rows[4].parsed
     assert rows[5].ratio == 1.0 and rows[5].tag == "SLOW" and rows[5].worker == 3
     assert rows[5].logged_at == dt.datetime(2026, 3, 2, 10, 0, 2)
+
+
+def test_spans_end_at_the_gap_and_cross_hours(spark):
+    start = dt.datetime(2026, 3, 3, 9, 58, tzinfo=dt.timezone.utc)
+    # Minutes after 09:58: the first four cross the hour, the fifth is exactly one gap later.
+    minutes = [0, 1, 3, 7, 12, 90]
+    rows = [(i, "r", start + dt.timedelta(minutes=m), 1, "q", 1000 + i, start) for i, m in enumerate(minutes)]
+    probes = spark.createDataFrame([*rows, rows[0]], SCHEMAS["probe_latency"])
+    got = [(r.probes, r.max_ms, (r.span_end - r.span_start).seconds // 60) for r in latency.incident_spans(probes).orderBy("span_start").collect()]
+    assert got == [(4, 1003, 12), (1, 1004, 5), (1, 1005, 5)]
+
+
+def test_run_ids_are_stored_as_text(spark):
+    base = spark.createDataFrame([("007", "q", 1, 5)], "run_id string, query_name string, samples bigint, baseline_ms bigint")
+    table = run_dir(spark, "baseline-text")
+    latency.store_baseline(base, table)
+    assert latency.read_baseline(spark, table).first().run_id == "007"
+
+
+def test_ddl_tags_follow_the_duration(spark):
+    # Made-up log lines for the test: loose spacing, a wrong tag, a cut-off line and other forms.
+    lines = spark.createDataFrame(
+        [
+            (1, "a", "[2026-03-02 10:00:01] DDL[1] add_column 5000 ms BLOCKED\r"),
+            (2, "a", "[2026-03-02 10:00:01]  DDL[2] add  index 4999  ms BLOCKED  "),
+            (3, "a", "[2026-03-02 10:00:01] DDL[3] add_column 1000 ms"),
+            (4, "a", "[2026-03-02 10:00:01] DDL[3] add_column 999 ms"),
+            (5, "a", "[2026-03-02 10:00:01] DDL[3] add_column 999 ms slow"),
+            (6, "a", "psql: error"),
+        ],
+        SCHEMAS["workload_log"],
+    )
+    got = {r.line_id: (r.worker, r.name, r.ms, r.tag, r.agrees) for r in workload_log.ddl_latency_tags(lines).collect()}
+    assert got == {
+        1: (1, "add_column", 5000, "BLOCKED", True), 2: (2, "add  index", 4999, "waiting", False),
+        3: (3, "add_column", 1000, "waiting", False), 4: (3, "add_column", 999, "", True),
+    }

@@ -13,6 +13,7 @@ from opslens.sources import SCHEMAS
 from tests.conftest import assert_same_as_sql
 
 NAMES = [
+    "sessions_by_name_or_text", "vacuum_blockers",
     "stale_drill_sessions", "table_health_report", "bloat_candidates", "dead_ratio_report", "session_report",
     "table_stat_deltas", "waiting_sessions", "exclusive_holders", "wait_chain", "waiting_count",
     "connection_pct", "max_replica_lag", "oldest_snapshot", "long_transactions", "slow_active_queries",
@@ -25,7 +26,7 @@ def test_monitoring_matches_sql(spark, small_dir, name):
     assert_same_as_sql(getattr(jobs, name)(spark, small_dir), small_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["waiting_sessions", "exclusive_holders", "wait_chain", "oldest_snapshot", "stale_drill_sessions"])
+@pytest.mark.parametrize("name", ["waiting_sessions", "exclusive_holders", "wait_chain", "oldest_snapshot", "stale_drill_sessions", "sessions_by_name_or_text"])
 def test_monitoring_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same_as_sql(getattr(jobs, name)(spark, odd), odd, getattr(monitoring_sql, f"{name.upper()}_SQL"))

@@ -14,13 +14,13 @@ from tests.conftest import assert_same_as_sql
 
 
 @pytest.mark.parametrize(
-    "name", ["bucket_shares", "skew_verdict", "value_shares", "sku_line_totals", "rank_partition_keys"]
+    "name", ["bucket_shares", "skew_verdict", "value_shares", "sku_line_totals", "rank_partition_keys", "colocated_order_gross"]
 )
 def test_skew_matches_sql(spark, small_dir, name):
     assert_same_as_sql(getattr(jobs, name)(spark, small_dir), small_dir, getattr(skew_sql, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", ["bucket_shares", "skew_verdict", "sku_line_totals"])
+@pytest.mark.parametrize("name", ["bucket_shares", "skew_verdict", "sku_line_totals", "colocated_order_gross"])
 def test_skew_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same_as_sql(getattr(jobs, name)(spark, odd), odd, getattr(skew_sql, f"{name.upper()}_SQL"))
@@ -81,3 +81,8 @@ def test_rebuild_proves_same_rows(spark, small_dir):
     row = jobs.rebuild_and_verify(spark, small_dir).first()
     assert row.rows_before == row.rows_after and row.missing_rows == 0 and row.extra_rows == 0
     assert row.balanced
+
+
+def test_colocated_join_moves_no_rows(spark, small_dir):
+    plan = jobs.colocated_order_gross(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
