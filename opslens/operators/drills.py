@@ -9,11 +9,13 @@ plans and samples is ever planned.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions import minute_of
-from opslens.operators.latency import distinct_probes
+from opslens.operators.latency import DEFAULT_UNTIL, distinct_probes, small_copy
 from opslens.plans.documents import parse_abort_rules, plan_windows
 from opslens.session import materialize
 
@@ -160,6 +162,7 @@ def recovery_points(
     'recovered', else 'partial'.  Every step is a per-run minimum over the probes (no
     window over a run).
     """
+    baseline = small_copy(baseline)
     base = baseline.select(F.col("query_name").alias("_bq"), F.col("baseline_ms").alias("_b"))
     rows = probe_health(probes, stats, sessions, locks)
     rows = rows.join(base, F.col("query_name") == F.col("_bq"), "left").drop("_bq")
@@ -209,41 +212,46 @@ def incident_labels(
     gap_minutes: int = 5,
     dead_ratio_limit: float = 0.5,
     share_limit_pct: float = 50,
+    until: dt.datetime = DEFAULT_UNTIL,
 ) -> DataFrame:
     """Label each degraded period (an incident span of one query) with its likely fault.
 
-    Inside the period: the most waiting sessions of any lock snapshot and the highest
-    dead-row ratio of any table sample; for the whole order-lines table: the largest
-    hash-bucket share of the sku key.  Many waiting sessions mean 'lock', a high dead
-    ratio 'bloat', a skewed bucket 'skew'; otherwise 'unknown'.
+    Evidence is the state the period began in, which is that of the latest snapshot before
+    it, and all snapshots inside it: the most waiting sessions and the highest dead-row ratio
+    of any table.  Either counts only if it reaches its limit and exceeds nine tenths of the
+    snapshots of the calm time before ``until``.  Unusual waits mean 'lock', an unusual dead
+    ratio 'bloat', a hash bucket of the sku key above its limit 'skew'; otherwise 'unknown'.
     """
     from opslens.functions import dead_ratio
+    from opslens.operators.asof import asof_attach
     from opslens.operators.latency import incident_spans
     from opslens.operators.monitoring import waiting_count
     from opslens.operators.skew import skew_verdict
 
-    spans = incident_spans(probes, limit_ms, gap_minutes).select(
-        "query_name", "span_start", "span_end", "probes", "max_ms",
-        F.col("span_start").alias("window_start"), F.col("span_end").alias("window_end"),
-    )
+    spans = materialize(incident_spans(probes, limit_ms, gap_minutes))
+    waits = waiting_count(locks).select("sampled_at", "waiting_sessions")
+    ratios = stats.groupBy("sampled_at").agg(F.max(dead_ratio(F.col("n_live_tup"), F.col("n_dead_tup"))).alias("dead_ratio"))
     key = ["query_name", "span_start"]
-    waits = attach_to_windows(waiting_count(locks).select("sampled_at", "waiting_sessions"), spans.select(*key, "window_start", "window_end"))
-    waits = waits.groupBy(*key).agg(F.max("waiting_sessions").alias("waiting_max"))
-    ratios = stats.select("sampled_at", dead_ratio(F.col("n_live_tup"), F.col("n_dead_tup")).alias("r"))
-    dead = attach_to_windows(ratios, spans.select(*key, "window_start", "window_end"))
-    dead = dead.groupBy(*key).agg(F.max("r").alias("dead_ratio_max"))
+    windows = spans.select(*key, F.col("span_start").alias("window_start"), F.col("span_end").alias("window_end"))
+    out = asof_attach(spans, [(waits, "sampled_at", "waiting_sessions"), (ratios, "sampled_at", "dead_ratio")], "span_start")
+    limits = {"waiting_sessions": WAITING_LIMIT, "dead_ratio": dead_ratio_limit}
+    unusual = {}
+    for series, value in ((waits, "waiting_sessions"), (ratios, "dead_ratio")):
+        inside = attach_to_windows(series, windows).groupBy(*key).agg(F.max(value).alias("_inside"))
+        out = out.join(inside, key, "left").withColumn(value, F.greatest(value, "_inside")).drop("_inside")
+        calm = series.filter(F.col("sampled_at") < F.lit(until)).agg(F.percentile_approx(value, 0.9).alias("calm")).scalar()
+        unusual[value] = F.coalesce((F.col(value) >= limits[value]) & (F.col(value) > F.coalesce(calm, F.lit(0))), F.lit(False))
     share = skew_verdict(lines, "sku_id").select("max_share_pct").scalar()
-    out = spans.drop("window_start", "window_end").join(waits, key, "left").join(dead, key, "left")
     label = (
-        F.when(F.coalesce(F.col("waiting_max") >= WAITING_LIMIT, F.lit(False)), "lock")
-        .when(F.coalesce(F.col("dead_ratio_max") >= dead_ratio_limit, F.lit(False)), "bloat")
+        F.when(unusual["waiting_sessions"], "lock")
+        .when(unusual["dead_ratio"], "bloat")
         .when(F.coalesce(share > share_limit_pct, F.lit(False)), "skew")
         .otherwise("unknown")
     )
     return out.select(
         *key, "span_end", "probes", "max_ms",
-        F.coalesce(F.col("waiting_max"), F.lit(0)).alias("waiting_max"),
-        "dead_ratio_max",
+        F.coalesce(F.col("waiting_sessions"), F.lit(0)).alias("waiting_max"),
+        F.col("dead_ratio").alias("dead_ratio_max"),
         share.alias("max_bucket_share_pct"),
         label.alias("label"),
     )

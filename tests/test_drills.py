@@ -82,16 +82,27 @@ def test_grade_boundaries_fall_to_lower_grade(spark, drill_type, minutes, grade)
     assert (row.drill_type, row.grade) == (drill_type, grade)
 
 
-def test_labels_follow_their_evidence(spark, small_dir):
-    for r in jobs.incident_labels(spark, small_dir).collect():
-        if r.waiting_max >= 3:
-            assert r.label == "lock"
-        elif r.dead_ratio_max is not None and r.dead_ratio_max >= 0.5:
-            assert r.label == "bloat"
-        elif r.max_bucket_share_pct > 50:
-            assert r.label == "skew"
-        else:
-            assert r.label == "unknown"
+def test_labels_weigh_evidence_against_the_calm_time(spark):
+    # Made-up samples for the test: four waiters and a dead ratio of 0.6 are normal before the drills.
+    def at(day, minute):
+        return dt.datetime(2026, 3, day, 10, minute, tzinfo=UTC)
+
+    def waiters(ts, n):
+        return [(ts, pid, "relation", 1, "AccessShareLock", False) for pid in range(n)]
+
+    def stat(ts, dead):
+        return (ts, "n1", "public", "a", 100 - dead, dead, 0, 0, 0, 0, None, None)
+
+    # Snapshots come before the incidents of the 5th, 6th and 7th, and inside that of the 8th.
+    locks = spark.createDataFrame(
+        waiters(at(3, 0), 4) + waiters(at(5, 0), 9) + waiters(at(6, 0), 4) + waiters(at(8, 31), 5), SCHEMAS["lock_samples"]
+    )
+    stats = spark.createDataFrame([stat(at(3, 0), 60), stat(at(6, 0), 90), stat(at(7, 0), 60)], SCHEMAS["table_stats_samples"])
+    probes = spark.createDataFrame([(d, "r", at(d, 30), 1, "q", 2000, at(d, 30)) for d in (5, 6, 7, 8)], SCHEMAS["probe_latency"])
+    lines = {n: spark.createDataFrame([(i, i, i % n, 1, None, None, "f") for i in range(64)], SCHEMAS["order_lines"]) for n in (1, 64)}
+    labels = lambda n: [r.label for r in drills.incident_labels(probes, locks, stats, lines[n]).orderBy("span_start").collect()]
+    assert labels(64) == ["lock", "bloat", "unknown", "lock"]
+    assert labels(1) == ["lock", "bloat", "skew", "lock"]
 
 
 def test_success_rules_on_made_up_plan(spark):
