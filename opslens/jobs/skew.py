@@ -60,6 +60,6 @@ def rebuild_and_verify(spark: SparkSession, data_dir: str, key: str = "item_id",
     """Write order_lines distributed by ``key`` into a fresh shared folder, then prove it."""
     before = _lines(spark, data_dir)
     target = run_dir(spark, "rebuilt-order-lines")
-    skew.write_distributed(before, target, key, n)
+    skew.write_distributed(before, target, key)
     after = spark.read.schema(before.schema).parquet(target)
     return skew.verify_rebuild(before, after, key, n)

@@ -207,9 +207,9 @@ def multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def write_distributed(df: DataFrame, path: str, key: str, n: int = 8) -> None:
-    """Write ``df`` as n files hash-distributed by ``key`` (the rebuilt table)."""
-    df.repartition(n, F.col(key)).write.mode("errorifexists").parquet(path)
+def write_distributed(df: DataFrame, path: str, key: str) -> None:
+    """Write ``df`` hash-distributed by ``key`` (the rebuilt table), in as many tasks as the session shuffles with."""
+    df.repartition(F.col(key)).write.mode("errorifexists").parquet(path)
 
 
 def verify_rebuild(
