@@ -19,6 +19,8 @@ from opslens.llm.texts import derive, kept_by_worker, stored
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
 REPEAT_WINDOW = 8
+#: Tokens whose spread is measured together; a language's spread levels off, so that of whole texts would fall with length.
+BLOCK = 64
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 #: How far a text of one token may lie outside a band; the allowance falls with the root of its tokens.
 NOISE = 2.5
@@ -59,6 +61,24 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def block_entropy(ids: np.ndarray) -> float:
+    """Mean entropy of the token distributions of all blocks of ``BLOCK`` tokens, as a share of its highest possible value.
+
+    The last block ends with the text and may overlap the one before; a shorter text is one block.
+    """
+    size = min(len(ids), BLOCK)
+    if size < 2:
+        return 0.0
+    blocks = ids[: len(ids) // size * size].reshape(-1, size)
+    if len(ids) % size:
+        blocks = np.vstack([blocks, ids[-size:]])
+    blocks = np.sort(blocks, axis=1)
+    first = np.ones(blocks.shape, bool)  # of equal tokens in a block
+    first[:, 1:] = blocks[:, 1:] != blocks[:, :-1]
+    counts = np.diff(np.append(np.flatnonzero(first), blocks.size))
+    return 1 - float((counts * np.log2(counts)).sum()) / blocks.size / math.log2(size)
+
+
 class _Pieces:
     """Token ids of single words under a sentencepiece vocabulary, remembered per worker."""
 
@@ -84,8 +104,7 @@ class _Pieces:
 def measure(docs: DataFrame, model_path: str) -> DataFrame:
     """Counts and tokenizer measures, as in ``SCHEMA``, in place of the ``text`` of ``docs``; other columns stay.
 
-    ``entropy`` is that of the text's own token distribution, divided by its highest possible
-    value for so many tokens.
+    ``entropy`` is the ``block_entropy`` of the text's tokens, which does not depend on its length.
     """
     with open(model_path, "rb") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -97,11 +116,9 @@ def measure(docs: DataFrame, model_path: str) -> DataFrame:
             chars = len(text) - sum(map(text.count, SPACES))
             ids = pieces.ids(words)
             n = len(ids)
-            shares = np.unique(ids, return_counts=True)[1] / max(n, 1)
-            entropy = float(-(shares * np.log2(shares)).sum()) / math.log2(n) if n > 1 else 0.0
             rows.append((
                 len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words),
-                n, chars / max(n, 1), float(pieces.is_byte[ids].mean()) if n else 0.0, entropy,
+                n, chars / max(n, 1), float(pieces.is_byte[ids].mean()) if n else 0.0, block_entropy(ids),
             ))
         return rows
 

@@ -225,6 +225,12 @@ def test_quality_counts_and_verdicts(spark):
     assert kept.columns == df.columns and kept.count() == 40
 
 
+def test_clean_texts_are_kept_whatever_their_length(spark):
+    made = [(k, words(k, 200)) for k in range(40)] + [(50, words(50, 20_000)), (51, words(51, 200_000))]
+    df = spark.createDataFrame([(i, t, "en", "r", "c") for i, t in made], DOCS)
+    assert fertility.judge(df, PIECES).where("kept").count() == len(made)
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     text = lambda k: " ".join(f"w{(k * 7 + j * j) % 11} then{(k * 7 + j * j) % 11}" for j in range(50))
     made = [(k, text(k)) for k in range(60)] + [(60, None), (61, ""), (61, "Unseen WORDS then1")]
