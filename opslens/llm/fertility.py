@@ -2,8 +2,9 @@
 
 Ordinary prose needs few tokens per character, seldom falls back to single bytes, and spreads
 its tokens widely.  Garbled, encoded or symbol-ridden text does not.  What is ordinary differs
-between languages, so the accepted band of each measure is learned per language from all
-documents that pass the plain checks.
+between languages, and short texts stray further from the middle than long ones, so the accepted
+band of each measure is learned per language and text length from all documents that pass the
+plain checks.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ REPEAT_WINDOW = 8
 #: Tokens whose spread is measured together; a language's spread levels off, so that of whole texts would fall with length.
 BLOCK = 64
 MEASURES = ("chars_per_token", "byte_share", "entropy")
-#: How far a text of one token may lie outside a band; the allowance falls with the root of its tokens.
-NOISE = 2.5
-#: Languages whose bands are sent to all workers, under 100 bytes each.
+#: Documents that a band is learned from at least, if the language has so many of one length.
+LEAST_DOCS = 100
+#: Bands that are sent to all workers, under 100 bytes each.
 MOST_BROADCAST = 50_000
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -125,18 +126,39 @@ def measure(docs: DataFrame, model_path: str) -> DataFrame:
     return derive(docs, task, SCHEMA)
 
 
+def size_class() -> Column:
+    """Texts of one class differ in their number of tokens by less than a factor of two."""
+    return F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int")
+
+
 def language_bands(measured: DataFrame, reach: float) -> DataFrame:
-    """Per language, the accepted range of each measure: its quartiles, widened by ``reach`` times their distance."""
-    quartiles = measured.groupBy("lang").agg(
-        *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES)
+    """Per language and size class, the accepted range of each measure: its quartiles, widened by ``reach`` times their distance.
+
+    A class of under ``LEAST_DOCS`` documents takes the quartiles of the nearest class that has
+    enough, or else of the whole language.  Where those come from longer texts, the range is
+    widened by the root of the ratio of lengths, as chance widens it.
+    """
+    both = F.explode(F.array(size_class(), F.lit(None)))  # each document counts for its class and for the whole language
+    learned = (
+        measured.select("lang", *MEASURES, size_class().alias("tokens"), both.alias("size")).groupBy("lang", "size")
+        .agg(
+            F.count("*").alias("docs"), F.percentile_approx("tokens", 0.5).alias("middle"),
+            *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES),
+        )
+        .groupBy("lang").agg(F.collect_list(F.struct("size", "docs", "middle", *MEASURES)).alias("groups"))
+        .select("lang", "groups", F.explode("groups.size").alias("size")).where("size is not null")
     )
+    fit = F.filter("groups", lambda x: x["size"].isNull() | (x["docs"] >= LEAST_DOCS))
+    ranked = F.transform(fit, lambda x: F.struct(x["size"].isNull(), F.abs(x["middle"] - F.col("size")), x.alias("group")))
+    chosen = learned.select("lang", "size", F.array_min(ranked)["group"].alias("group"))
+    wider = F.greatest(F.lit(1.0), F.pow(F.lit(2.0), (F.col("group.middle") - F.col("size")) / 2))
     least = {"chars_per_token": 0.15, "byte_share": 0.02, "entropy": 0.03}  # half-width where all documents are alike
     bands = []
     for m in MEASURES:
-        low, high = F.col(m)[0], F.col(m)[1]
-        room = F.greatest((high - low) * reach, F.lit(least[m]))
+        low, high = F.col("group")[m][0], F.col("group")[m][1]
+        room = F.greatest((high - low) * reach, F.lit(least[m])) * wider
         bands += [(low - room).alias(f"{m}_low"), (high + room).alias(f"{m}_high")]
-    return quartiles.select(F.col("lang").alias("band_lang"), *bands)
+    return chosen.select(F.col("lang").alias("band_lang"), F.col("size").alias("band_size"), *bands)
 
 
 def judge_rows(rows: DataFrame, model_path: str, reach: float) -> DataFrame:
@@ -149,12 +171,11 @@ def judge_rows(rows: DataFrame, model_path: str, reach: float) -> DataFrame:
     bands = stored(language_bands(measured.where(~F.col("base_failed")), reach), "language-bands")
     if bands.count() <= MOST_BROADCAST:  # else languages are dirty, and an ordinary join spreads them
         bands = F.broadcast(bands)
-    chance = NOISE / F.sqrt(F.greatest("n_tokens", F.lit(1)))  # short texts stray further from their language's middle
     poor = (
-        (F.col("chars_per_token") < F.col("chars_per_token_low") - chance)
-        | (F.col("byte_share") > F.col("byte_share_high") + chance) | (F.col("entropy") < F.col("entropy_low") - chance)
+        (F.col("chars_per_token") < F.col("chars_per_token_low"))
+        | (F.col("byte_share") > F.col("byte_share_high")) | (F.col("entropy") < F.col("entropy_low"))
     )
-    return measured.join(bands, F.col("lang") == F.col("band_lang"), "left").withColumn(
+    return measured.join(bands, (F.col("lang") == F.col("band_lang")) & (size_class() == F.col("band_size")), "left").withColumn(
         "kept", ~F.col("base_failed") & ~F.coalesce(poor, F.lit(False))
     )
 
@@ -171,8 +192,8 @@ def judge(
 
     The plain checks reject texts under 20 words and those with over 30 % of their words in
     repeated runs of 8.  The others are kept unless they need more tokens per character, more
-    single-byte tokens, or use fewer different tokens than their language's band allows; only
-    the bad side of a band rejects.  A null text counts as empty and is rejected, documents
+    single-byte tokens, or use fewer different tokens than the band of their language and length
+    allows; only the bad side of a band rejects.  A null text counts as empty and is rejected, documents
     without a language form a group of their own, repeated rows are judged each, a null id
     stays null, and an empty table gives an empty result.
     """

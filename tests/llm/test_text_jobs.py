@@ -231,6 +231,22 @@ def test_clean_texts_are_kept_whatever_their_length(spark):
     assert fertility.judge(df, PIECES).where("kept").count() == len(made)
 
 
+def test_short_texts_full_of_symbols_are_rejected(spark):
+    common = """a about after all and any as at be been but by can come day do down each find first for from get go good
+    great had has have he her him his how if in into is it know like little long look made make man many may me more most
+    my new no not now of old on one only or other our out over people see she so some than that the their them then there
+    they this time to two up us use very was water way we were what when where which who will with word work would you"""
+
+    def text(seed, after=("",)):  # made-up prose, and debris with a symbol run after every other word
+        r = random.Random(seed)
+        return " ".join(r.choice(common.split()) + r.choice(after) for _ in range(60 + seed % 200))
+
+    made = [(k, text(k)) for k in range(400)] + [(1000 + k, text(k, ("", "----"))) for k in range(10)]
+    df = spark.createDataFrame([(i, t, "en", "r", "c") for i, t in made], DOCS)
+    kept = [r["doc_id"] for r in fertility.judge(df, PIECES).where("kept").collect()]
+    assert max(kept) < 1000 and len(kept) >= 396
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     text = lambda k: " ".join(f"w{(k * 7 + j * j) % 11} then{(k * 7 + j * j) % 11}" for j in range(50))
     made = [(k, text(k)) for k in range(60)] + [(60, None), (61, ""), (61, "Unseen WORDS then1")]
