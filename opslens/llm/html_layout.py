@@ -32,8 +32,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Their content is text up to their own end tag.
 RAW = frozenset("script style title textarea xmp iframe noembed noframes".split())
 UNSEEN = frozenset(
-    "head title script style template noscript iframe noembed noframes datalist audio video canvas object svg math".split()
+    "head title script style template noscript iframe noembed noframes datalist audio video canvas object "
+    "annotation annotation-xml".split()
 )
+#: What may stand in a head; anything else ends it.
+HEAD = frozenset("head title script style template noscript noframes base basefont bgsound link meta".split())
+#: In a drawing, text shows only inside of the first and never inside of the second.
+DRAWN, UNDRAWN = frozenset(("text", "foreignobject")), frozenset("defs symbol clippath mask pattern marker metadata desc".split())
+#: Their children stand apart from each other, without a space between them in the source.
+APART = frozenset("svg g mfrac mtable mtr".split())
 #: Blocks with a blank line around them, and those that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol menu dl table blockquote pre xmp figure fieldset hr".split())
 PLAIN = frozenset(
@@ -119,18 +126,35 @@ def build(source: str) -> list[Node]:
             if stack[i].tag in shields:
                 return
 
+    def drawing() -> list[str] | None:
+        """Tags of the open elements in the innermost drawing; None outside of drawings."""
+        if not opened["svg"]:
+            return None
+        tags = [x.tag for x in stack]
+        return tags[len(tags) - tags[::-1].index("svg") :]
+
+    def write(text: str) -> None:
+        if opened["head"] and text.strip(" \t\n\r\f"):
+            end_head()
+        if (inside := drawing()) is None or not DRAWN.isdisjoint(inside) and UNDRAWN.isdisjoint(inside):
+            stack[-1].children.append(text)
+
+    def end_head() -> None:
+        while stack[-1].tag == "head":
+            cut(-1)
+
     position, size = 0, len(source)
     while position < size:
         found = MARKUP.search(source, position)
         start = found.start() if found else size
         if start > position:
-            stack[-1].children.append(html.unescape(source[position:start]))
+            write(html.unescape(source[position:start]))
         if not found:
             break
         position, tag = found.end(), (found["tag"] or "").lower()
         if not tag:
             if found[0] == "<":
-                stack[-1].children.append("<")
+                write("<")
         elif found["end"]:
             between = False
             for i in range(len(stack) - 1, 0, -1) if opened[tag] else ():
@@ -144,6 +168,10 @@ def build(source: str) -> list[Node]:
                     break
                 between |= stack[i].tag in BLOCKS
         else:
+            if tag not in HEAD:
+                end_head()
+            if tag in BLOCKS and (inside := drawing()) is not None and "foreignobject" not in inside:
+                close(frozenset(("svg",)), frozenset())  # a drawing left open ends at the next block of the page
             if tag in BLOCKS and len(stack) > 1:
                 close(PARAGRAPH, SHIELDS)
             if tag in ENDS:
@@ -151,6 +179,8 @@ def build(source: str) -> list[Node]:
             node = Node(tag, found["attributes"])
             stack[-1].children.append(node)
             nodes.append(node)
+            if found["attributes"].endswith("/") and (tag in ("svg", "math") or opened["svg"] or opened["math"]):
+                continue  # only drawings and formulas have elements that end themselves
             if tag in RAW:
                 end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(source, position)
                 text = source[position : end.start() if end else size]
@@ -243,7 +273,8 @@ def lay_out(node: Node, done: dict[int, list[str | Box]]) -> list[str | Box]:
         if isinstance(child, str):
             parts.append(CONTROLS.sub("", child))
         else:
-            parts += done.pop(id(child))
+            inner = done.pop(id(child))
+            parts += [" ", *inner, " "] if inner and tag in APART else inner
     if tag in ("pre", "xmp", "textarea"):
         keep = lambda x: x.replace("\r\n", "\n").replace("\n", BREAK).replace(" ", KEPT_SPACE).replace("\t", KEPT_TAB)
         parts = [keep(x) if isinstance(x, str) else x for x in parts]
@@ -298,7 +329,7 @@ def visible_text(source: str | None) -> str:
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """``page_id`` and ``text``, the visible text of every page.
 
-    Hidden are the head, scripts, embedded media, and elements with ``hidden``, ``display:none``
+    Hidden are the head, scripts, embedded media, drawings but for their text, and elements with ``hidden``, ``display:none``
     or ``visibility:hidden``; text that a reader can unfold is kept.  A null, empty or textless
     page gives an empty text, repeated rows give repeated results, a null id stays null, and an
     empty table gives an empty result.

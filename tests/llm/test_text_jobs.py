@@ -189,6 +189,17 @@ def test_pages_are_laid_out_as_read():
     assert html_layout.visible_text("<div>" * 3000 + "deep" + "<a href='" * 500) == "deep"
 
 
+def test_open_heads_formulas_and_drawings_keep_their_text():
+    text = html_layout.visible_text
+    assert text("<html><head><title>no</title><meta charset=utf-8>\n<style>no</style><p>one<p>two") == "one\n\ntwo"
+    assert text("<head><title>no</title> plain <b>text</b>") == "plain text"
+    assert text("<head><noscript><img>no</noscript></head>yes") == "yes"
+    assert text("if <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>no</annotation></math>") == "if x= 1 2"
+    drawing = "<svg><title>no</title><defs/><g>no<path d='M0'/><text x=1>Sales</text><text>2020</text></g><defs><text>no</text></defs></svg>"
+    assert text(f"see{drawing}here") == "see Sales 2020 here"
+    assert text("a<svg><path/></svg>b <svg><foreignObject><p>c</p></foreignObject></svg><svg><script/><path><div>d</div><svg><div>e") == "ab\n\nc\n\nd\ne"
+
+
 def test_url_verdicts_equal_plain_rules(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")]
     hosts = ["a.example.org", "example.org", "notexample.org", "x.com", "bad.net", "sub.bad.net", "notbad.net", "EXAMPLE.org"]
