@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.llm import bpe, fertility, html_layout, kneser_ney, line_chunks, minhash, packing, simhash, token_counts, url_filter
+from opslens.llm import (
+    bpe, fertility, html_layout, infill, kneser_ney, languages, line_chunks, minhash, packing, simhash, token_counts, url_filter,
+)
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -81,3 +83,15 @@ def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a language model that learns from four fifths of them."""
     return kneser_ney.score_texts(read(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rearranged for filling in its middle, and of the text restored from that."""
+    moved = infill.fill_in_middle(read(spark, folder, "documents"))
+    restored = infill.restore(moved.withColumn("output_sha256", F.sha2("output", 256)))
+    return restored.withColumn("restored_sha256", F.sha2("text", 256)).drop("text")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by profiles that learn from two thirds of them."""
+    return languages.identify(read(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
