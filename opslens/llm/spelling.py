@@ -66,6 +66,18 @@ def prefix_and_pivots(word: str, ranks: dict[str, int]) -> tuple[list[int], list
     return prefix, list(best[1:]), last
 
 
+def letter_code(word: str) -> int:
+    """Letters of a word and how often each occurs, as bits: one edit sets one more and clears one at most.
+
+    Letters share 21 fields of three bits; the first to third time that a field is hit each set one.
+    """
+    code = 0
+    for letter in word:
+        field = 3 * (ord(letter) % 21)
+        code |= (code << 1 | 1 << field) & (7 << field)
+    return code
+
+
 def _keys(places: str, lengths: Column) -> Column:
     """A key for every place of a bigram, side of it on which the letters stay, and length of the other word."""
     start = lambda at: F.xxhash64(F.lit("start"), F.substring("word", F.lit(1), at + 2))
@@ -86,14 +98,17 @@ def near_pairs(words: DataFrame, block: int = BLOCK) -> DataFrame:
         for batch in batches:
             found = [prefix_and_pivots(w, ranks) for w in batch["word"].to_pylist()]
             prefix, pivots, last = zip(*found, strict=True) if found else ((), (), ())
+            codes = pa.array(map(letter_code, batch["word"].to_pylist()), pa.int64())
             columns = [pa.array(prefix, pa.list_(pa.int32())), pa.array(pivots, pa.list_(pa.int32())), pa.array(last, pa.int32())]
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], *columns], ["word", "n", "prefix", "pivots", "last"])
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], codes, *columns], ["word", "n", "letters", "prefix", "pivots", "last"])
 
-    signed = stored(words.mapInArrow(sign, "word string, n long, prefix array<int>, pivots array<int>, last int"), "bigrams")
+    schema = "word string, n long, letters long, prefix array<int>, pivots array<int>, last int"
+    signed = stored(words.mapInArrow(sign, schema), "bigrams")
     length = F.char_length("word")
-    held = signed.select("word", "n", "last", _keys("prefix", F.array(length)).alias("key"))
+    held = signed.select("word", "n", "letters", "last", _keys("prefix", F.array(length)).alias("key"))
     sought = signed.select(
         F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"),
+        F.col("letters").alias("near_letters"),
         _keys("pivots", F.array(length - 1, length, length + 1)).alias("key"),
     )
     crowded = held.groupBy("key").count().where(F.col("count") > block)
@@ -103,7 +118,9 @@ def near_pairs(words: DataFrame, block: int = BLOCK) -> DataFrame:
     sought = sought.join(crowded, "key", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
     # The word whose prefix ends first is the one to look up: all its bigrams that stay are in the other's prefix.
     met = held.join(sought, ["key", "part"]).where(
-        (F.col("near_last") <= F.col("last")) & (F.levenshtein("word", "near", 1) == 1)
+        (F.col("near_last") <= F.col("last"))
+        & (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2)
+        & (F.levenshtein("word", "near", 1) == 1)
     )
     one_way = met.select(F.struct("word", "n").alias("a"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n")).alias("b"))
     sides = one_way.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x"))
