@@ -2,9 +2,9 @@
 
 Pairs are found through pairs of neighbouring letters (bigrams).  All bigrams are ordered by
 how rare they are.  A word's prefix is its three rarest bigrams, and its pivots are two of
-them that do not overlap.  One edit can touch only one pivot, so the other one is left in the
-other word, at the same distance from the start or from the end and with the same letters on
-that side.  Pivots are therefore looked up among prefixes by these letters, and only words
+them that do not overlap.  One edit can touch only one pivot.  Either the first pivot is left in
+the other word, with the same letters before it, or the second with the same letters after it.
+Pivots are therefore looked up among prefixes by their place and these letters, and only words
 that meet are compared.
 """
 
@@ -78,11 +78,18 @@ def letter_code(word: str) -> int:
     return code
 
 
-def _keys(places: str, lengths: Column) -> Column:
-    """A key for every place of a bigram, side of it on which the letters stay, and length of the other word."""
-    start = lambda at: F.xxhash64(F.lit("start"), F.substring("word", F.lit(1), at + 2))
-    end = lambda at: F.xxhash64(F.lit("end"), F.substring("word", at + 1, F.char_length("word")))
-    sides = F.flatten(F.transform(places, lambda at: F.array(start(at), end(at))))
+def _start(at: Column) -> Column:
+    """All letters up to the end of the bigram at a place, counted from 0."""
+    return F.xxhash64(F.lit("start"), F.substring("word", F.lit(1), at + 2))
+
+
+def _end(at: Column) -> Column:
+    """All letters from the bigram at a place on."""
+    return F.xxhash64(F.lit("end"), F.substring("word", at + 1, F.char_length("word")))
+
+
+def _keys(sides: Column, lengths: Column) -> Column:
+    """A key for each of these sides of a word and each length of the other word."""
     return F.explode(F.flatten(F.transform(sides, lambda side: F.transform(lengths, lambda n: F.xxhash64(side, n)))))
 
 
@@ -105,11 +112,14 @@ def near_pairs(words: DataFrame, block: int = BLOCK) -> DataFrame:
     schema = "word string, n long, letters long, prefix array<int>, pivots array<int>, last int"
     signed = stored(words.mapInArrow(sign, schema), "bigrams")
     length = F.char_length("word")
-    held = signed.select("word", "n", "letters", "last", _keys("prefix", F.array(length)).alias("key"))
+    sides = F.flatten(F.transform("prefix", lambda at: F.array(_start(at), _end(at))))
+    held = signed.select("word", "n", "letters", "last", _keys(sides, F.array(length)).alias("key"))
+    # An edit behind the first pivot leaves all up to it; any other one leaves the second pivot and all behind it.
+    sides = F.array(_start(F.col("pivots")[0]), _end(F.col("pivots")[1]))
     sought = signed.select(
         F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"),
         F.col("letters").alias("near_letters"),
-        _keys("pivots", F.array(length - 1, length, length + 1)).alias("key"),
+        _keys(sides, F.array(length - 1, length, length + 1)).alias("key"),
     )
     crowded = held.groupBy("key").count().where(F.col("count") > block)
     crowded = stored(crowded.select("key", F.ceil(F.col("count") / block).cast("int").alias("parts")), "crowded")
@@ -123,8 +133,8 @@ def near_pairs(words: DataFrame, block: int = BLOCK) -> DataFrame:
         & (F.levenshtein("word", "near", 1) == 1)
     )
     one_way = met.select(F.struct("word", "n").alias("a"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n")).alias("b"))
-    sides = one_way.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x"))
-    return sides.select("x.a.word", "x.a.n", F.col("x.b.word").alias("near"), F.col("x.b.n").alias("near_n")).distinct()
+    ways = one_way.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x"))
+    return ways.select("x.a.word", "x.a.n", F.col("x.b.word").alias("near"), F.col("x.b.n").alias("near_n")).distinct()
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
