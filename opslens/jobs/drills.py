@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.operators import drills, latency
+from opslens.operators import drills, latency, prechecks
 from opslens.sources import read_table
 
 
@@ -40,3 +40,10 @@ def evaluate_success_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "fault_plans"), _t(spark, data_dir, "table_stats_samples"),
         _t(spark, data_dir, "probe_latency"),
     )
+
+
+def drill_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the cluster's state at each plan's start would have let the drill begin."""
+    return prechecks.drill_precheck(
+        _t(spark, data_dir, "fault_plans"), _t(spark, data_dir, "session_samples"), _t(spark, data_dir, "replica_lag")
+    )

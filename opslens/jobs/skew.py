@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.operators import skew
+from opslens.operators import skew, twins
 from opslens.session import run_dir
 from opslens.sources import read_table
 
@@ -63,3 +63,10 @@ def rebuild_and_verify(spark: SparkSession, data_dir: str, key: str = "item_id",
     skew.write_distributed(before, target, key)
     after = spark.read.schema(before.schema).parquet(target)
     return skew.verify_rebuild(before, after, key, n)
+
+
+def seeded_twin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending orders per region, counted and timed on an evenly spread and a skewed copy of the orders."""
+    base = run_dir(spark, "twins")
+    balanced, skewed = twins.write_twins(read_table(spark, data_dir, "tenant_orders"), base)
+    return twins.compare_twins(balanced, skewed, base)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslens.session import run_dir
 from opslens.sources import read_table, stream_table
-from opslens.streaming import feeds, probes
+from opslens.streaming import aborts, feeds, probes
 
 
 def dedup_probes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,14 @@ def lag_breaches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.lag_breaches(spark, stream_table(spark, data_dir, "replica_lag"), run_dir(spark, "lag-breaches"))
 
 
+def drill_abort_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First breach of each plan's own lag and connection rules; plans are read anew for every batch."""
+    return aborts.drill_aborts(
+        spark, lambda: read_table(spark, data_dir, "fault_plans"), stream_table(spark, data_dir, "session_samples"),
+        stream_table(spark, data_dir, "replica_lag"), run_dir(spark, "drill-aborts"),
+    )
+
+
 def order_change_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute and op: changes and distinct orders, from the stream's batch log."""
     return feeds.order_change_rate(spark, stream_table(spark, data_dir, "order_versions"), run_dir(spark, "change-rate"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.operators import versions
+from opslens.operators import partial_updates, versions
 from opslens.session import run_dir
 from opslens.sources import read_table
 
@@ -36,6 +36,11 @@ def apply_update_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.apply_update_rounds(read_table(spark, data_dir, "tenant_orders"))
 
 
+def dead_tuple_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order after five updates of the first and of sampled orders, with the dead versions left."""
+    return partial_updates.dead_tuple_rounds(read_table(spark, data_dir, "tenant_orders"))
+
+
 def churn_tenant_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final state of one tenant's orders after the batch churn rounds, folded in one pass."""
     return versions.churn_tenant_orders(read_table(spark, data_dir, "tenant_orders"))

@@ -327,19 +327,14 @@ def _instant(text: Column) -> Column:
 def with_window_bounds(df: DataFrame, window: str = "window") -> DataFrame:
     """Add window_start and window_end: the instants of a 'START/END' text of ISO times with
     UTC offsets, both NULL when the text does not split into two valid times."""
-    parts = F.split(F.col(window), "/")
-    staged = df.withColumn("_parts", F.when(F.size(parts) == 2, parts)).withColumns({
-        "_a": F.trim(F.element_at("_parts", 1)),
-        "_b": F.trim(F.element_at("_parts", 2)),
-    }).withColumns({
-        "_start": _instant(F.col("_a")),
-        "_end": _instant(F.col("_b")),
-    })
-    both = F.col("_start").isNotNull() & F.col("_end").isNotNull()
+    # One function for both times keeps the generated code of everything that reads windows small.
+    times = F.transform(F.split(F.col(window), "/"), lambda text: _instant(F.trim(text)))
+    staged = df.withColumn("_times", times)
+    valid = (F.size("_times") == 2) & F.forall("_times", lambda t: t.isNotNull())
     return staged.withColumns({
-        "window_start": F.when(both, F.col("_start")),
-        "window_end": F.when(both, F.col("_end")),
-    }).drop("_parts", "_a", "_b", "_start", "_end")
+        "window_start": F.when(valid, F.get("_times", F.lit(0))),
+        "window_end": F.when(valid, F.get("_times", F.lit(1))),
+    }).drop("_times")
 
 
 def plan_windows(plans: DataFrame) -> DataFrame:
