@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opslens.plans import lossless
+
 # Top-level sections a plan must carry, in the order they are reported.
 REQUIRED_TOP_LEVEL = [
     "version", "objective", "environment", "topology", "targets",
@@ -38,15 +40,15 @@ SCENARIO_PARAMETERS: dict[str, list[str]] = {
     "clock-skew": ["offset_sec", "time_sync_service"],
 }
 
-# Check lists flattened by plan_sections: section name -> JSON path.
+# Check lists flattened by plan_sections: section name, and where its list lies.
 SECTIONS = [
-    ("prechecks", "$.verification.prechecks"),
-    ("during_checks", "$.verification.during_checks"),
-    ("success", "$.verification.success_conditions"),
-    ("abort", "$.guards.abort_conditions"),
-    ("metrics", "$.observability.metrics"),
-    ("rollback_steps", "$.rollback.steps"),
-    ("rollback_success", "$.rollback.success_conditions"),
+    ("prechecks", "verification", "prechecks"),
+    ("during_checks", "verification", "during_checks"),
+    ("success", "verification", "success_conditions"),
+    ("abort", "guards", "abort_conditions"),
+    ("metrics", "observability", "metrics"),
+    ("rollback_steps", "rollback", "steps"),
+    ("rollback_success", "rollback", "success_conditions"),
 ]
 
 ROLLBACK_MODES = ["automatic", "manual"]
@@ -77,10 +79,6 @@ def is_string(v: Column) -> Column:
     return F.coalesce(vtype(v) == "STRING", F.lit(False))
 
 
-def is_integer(v: Column) -> Column:
-    return F.coalesce(vtype(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(False))
-
-
 def as_list(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
@@ -111,8 +109,9 @@ def non_empty_list(v: Column) -> Column:
     return is_list(v) & F.coalesce(F.size(as_list(v)) > 0, F.lit(False))
 
 
-def positive_integer(v: Column) -> Column:
-    return is_integer(v) & F.coalesce(F.try_variant_get(v, "$", "bigint") > 0, F.lit(False))
+def positive_integer(raw: Column) -> Column:
+    """Whether a raw value is a whole number above 0 of any length, written without fraction or exponent."""
+    return F.coalesce(lossless.number(raw).rlike(r"^\d*[1-9]\d*$"), F.lit(False))
 
 
 # --- loading --------------------------------------------------------------------
@@ -171,7 +170,8 @@ def _section(v: Column, name: str, checks: list[Column]) -> list[Column]:
     )]
 
 
-def _error_list(v: Column) -> Column:
+def _error_list(v: Column, duration: Column, max_nodes: Column) -> Column:
+    """Errors of a parsed plan; the two numbers are raw values."""
     scenarios = sorted(SCENARIO_PARAMETERS)
     scenario = as_text(at(v, "$.fault.scenario"))
     known = F.coalesce(scenario.isin(scenarios), F.lit(False))
@@ -200,7 +200,7 @@ def _error_list(v: Column) -> Column:
     fault = [
         F.when(~known, F.lit("fault.scenario must be one of: " + ", ".join(scenarios))),
         F.when(~truthy(at(v, "$.fault.mechanism")), F.lit("fault.mechanism is required")),
-        F.when(~positive_integer(at(v, "$.fault.duration_min")), F.lit("fault.duration_min must be a positive integer")),
+        F.when(~positive_integer(duration), F.lit("fault.duration_min must be a positive integer")),
         F.when(~is_object(params), F.lit("fault.parameters must be an object")).when(
             known & (F.size(missing) > 0),
             F.concat(F.lit("fault.parameters missing for "), scenario, F.lit(": "), F.array_join(missing, ", ")),
@@ -208,7 +208,7 @@ def _error_list(v: Column) -> Column:
     ]
     guards = [
         F.when(~F.coalesce(vtype(at(v, "$.guards.dry_run")) == "BOOLEAN", F.lit(False)), F.lit("guards.dry_run must be a boolean")),
-        F.when(~positive_integer(at(v, "$.guards.max_nodes")), F.lit("guards.max_nodes must be a positive integer")),
+        F.when(~positive_integer(max_nodes), F.lit("guards.max_nodes must be a positive integer")),
         _list_rule(v, "$.guards.abort_conditions", "guards.abort_conditions"),
     ]
     obs = [_list_rule(v, "$.observability.metrics", "observability.metrics")]
@@ -233,8 +233,10 @@ def _error_list(v: Column) -> Column:
 
 def validate_plans(plans: DataFrame) -> DataFrame:
     """One row per (plan, error) in rule order; valid plans give no rows."""
-    p = parse_plans(plans)
-    errors = F.when(~F.col("parsed"), F.array(F.lit("invalid json"))).otherwise(_error_list(F.col("v")))
+    p = parse_plans(plans).withColumn("raw", F.when(F.col("parsed"), lossless.raw(F.col("doc"))))
+    p = p.withColumns({"duration": lossless.field(F.col("raw"), "fault", "duration_min"), "max_nodes": lossless.field(F.col("raw"), "guards", "max_nodes")})
+    rules = _error_list(F.col("v"), F.col("duration"), F.col("max_nodes"))
+    errors = F.when(~F.col("parsed"), F.array(F.lit("invalid json"))).otherwise(rules)
     return p.select("plan_id", F.posexplode(errors).alias("pos", "error")).select(
         "plan_id", (F.col("pos") + 1).cast("int").alias("position"), "error"
     )
@@ -270,47 +272,32 @@ def plan_targets(plans: DataFrame) -> DataFrame:
     )
 
 
-def _value_type(v: Column) -> Column:
-    t = vtype(v)
-    return (
-        F.when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").when(t == "VOID", "null")
-        .when(t.startswith("ARRAY"), "array").when(t.startswith("OBJECT"), "object")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .otherwise("decimal")
-    )
+def _raw_plans(plans: DataFrame, *sections: str) -> DataFrame:
+    """Readable plans with the raw values of these sections (see ``lossless``)."""
+    doc = parse_plans(plans).filter("parsed").select("plan_id", lossless.raw(F.col("doc")).alias("doc"))
+    return doc.select("plan_id", *[lossless.field(F.col("doc"), name).alias(name) for name in sections])
 
 
 def plan_parameters(plans: DataFrame) -> DataFrame:
-    """One row per key of a plan's scenario parameter object, value as compact JSON text.
-
-    Numbers keep their written form where the VARIANT would normalise it (15.0 stays
-    15.0): their text comes from a string-typed JSON read of the same object.
-    """
-    p = parse_plans(plans).filter("parsed")
-    v = F.col("v")
-    params = at(v, "$.fault.parameters")
-    raw = F.from_json("doc", "struct<fault: struct<parameters: map<string,string>>>")["fault"]["parameters"]
-    rows = p.filter(is_object(params)).select(
-        "plan_id", as_text(at(v, "$.fault.scenario")).alias("scenario"), raw.alias("_raw"),
-        F.explode(as_map(params)).alias("key", "_v"),
+    """One row per key of a plan's scenario parameter object, value as compact JSON text with numbers as written."""
+    fault = _raw_plans(plans, "fault")
+    rows = fault.select(
+        "plan_id", lossless.text(lossless.field(F.col("fault"), "scenario")).alias("scenario"),
+        F.inline(lossless.members(lossless.field(F.col("fault"), "parameters"))),
     )
-    kind = _value_type(F.col("_v"))
-    number_text = F.element_at(F.col("_raw"), F.col("key"))
-    value = F.when(kind.isin("integer", "decimal"), F.coalesce(number_text, F.to_json("_v"))).otherwise(F.to_json("_v"))
-    return rows.select("plan_id", "scenario", "key", value.alias("value"), kind.alias("value_type"))
+    value = F.col("value")
+    return rows.select("plan_id", "scenario", "key", lossless.compact(value).alias("value"), lossless.kind(value).alias("value_type"))
 
 
 def plan_sections(plans: DataFrame) -> DataFrame:
-    """One row per item of each ordered check list of each plan."""
-    p = parse_plans(plans).filter("parsed")
-    v = F.col("v")
+    """One row per item of each ordered check list of each plan; items other than text as compact JSON."""
+    read = _raw_plans(plans, *dict.fromkeys(section for _, section, _ in SECTIONS))
     lists = F.array(*[
-        F.struct(F.lit(name).alias("section"), F.when(is_list(at(v, path)), as_list(at(v, path))).alias("items"))
-        for name, path in SECTIONS
+        F.struct(F.lit(name).alias("section"), lossless.elements(lossless.field(F.col(section), key)).alias("items"))
+        for name, section, key in SECTIONS
     ])
-    per = p.select("plan_id", F.inline(lists)).filter(F.col("items").isNotNull())
-    items = per.select("plan_id", "section", F.posexplode("items").alias("pos", "item_v"))
-    item = F.coalesce(as_text(F.col("item_v")), F.to_json("item_v"))
+    items = read.select("plan_id", F.inline(lists)).select("plan_id", "section", F.posexplode("items").alias("pos", "raw"))
+    item = F.coalesce(lossless.text(F.col("raw")), lossless.compact(F.col("raw")))
     return items.select("plan_id", "section", (F.col("pos") + 1).cast("int").alias("position"), item.alias("item"))
 
 
@@ -347,7 +334,7 @@ def plan_windows(plans: DataFrame) -> DataFrame:
 
 
 # Threshold rule: metric words, comparison, number, optional unit of letters or %.
-RULE_PATTERN = r"^\s*([^\s<>=]+(?:\s+[^\s<>=]+)*?)\s*(>=|<=|>|<|=)\s*([-+]?\d+(?:\.\d+)?)\s*([A-Za-z]+|%)?\s*$"
+RULE_PATTERN = r"^\s*([^\s<>=]+(?:\s+[^\s<>=]+)*?)\s*(>=|<=|>|<|=)\s*([-+]?\d+(?:\.\d+)?)\s*(\p{L}+|%)?\s*$"
 
 
 def parse_abort_rules(plans: DataFrame) -> DataFrame:

@@ -1,17 +1,15 @@
-"""Plan documents against a plain-Python reading of the plan rules, on whole tables."""
+"""Plan documents: written cases with their errors and values, and whole tables against plain loops."""
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import json
 
 import pytest
 
 from opslens.plans import documents as docs
-
-REQ = docs.REQUIRED_TOP_LEVEL
-SCEN = docs.SCENARIO_PARAMETERS
-
+from opslens.plans import runbooks
 
 def _load(doc):
     try:
@@ -21,92 +19,146 @@ def _load(doc):
     return plan if isinstance(plan, dict) else None
 
 
-def _nonempty_list(x):
-    return isinstance(x, list) and len(x) > 0
+# A made-up plan that keeps all rules; the cases below each change a few of its values.
+VALID = {
+    "version": "1.0", "objective": "Hold a lock", "environment": {"name": "lab", "type": "test"},
+    "topology": {"cluster": "c1", "roles": ["primary"]}, "targets": [{"host": "h1", "role": "primary", "scope": "instance"}],
+    "fault": {"scenario": "cpu-saturation", "mechanism": "stress", "duration_min": 5, "parameters": {"workers": 4}},
+    "guards": {"dry_run": True, "max_nodes": 1, "abort_conditions": ["replication lag > 60s"]},
+    "observability": {"metrics": ["cpu"]},
+    "verification": {"prechecks": ["healthy"], "during_checks": ["cpu"], "success_conditions": ["cpu > 90%"]},
+    "rollback": {"mode": "manual", "steps": ["stop"], "success_conditions": ["cpu < 20%"]},
+}
+SCENARIOS = (
+    "fault.scenario must be one of: barrier-lock, clock-skew, cpu-saturation, data-skew, dead-tuple-bloat, disk-fill, disk-throttle, "
+    "memory-pressure, network-delay, network-loss, network-partition, process-kill, process-stop, replication-lag, slow-query-burst, "
+    "sql-lock-contention"
+)
+# Values to set (by path; ... removes one) and the errors that must follow, in order.
+CASES = [
+    ({}, []),
+    ({"rollback": ..., "version": ...}, ["missing top-level field: version", "missing top-level field: rollback"]),
+    ({"guards": ..., "environment.name": ""}, ["missing top-level field: guards"]),
+    ({"environment.name": "", "environment.type": None}, ["environment.name is required", "environment.type is required"]),
+    ({"environment": [], "topology.cluster": 0, "topology.roles": {}},
+     ["environment must be an object", "topology.cluster is required", "topology.roles must be a non-empty list"]),
+    ({"targets": []}, ["targets must be a non-empty list"]),
+    ({"targets": [{"host": "h", "role": "r", "scope": "s"}, {"host": False, "role": "r"}, 7]},
+     ["targets[1].host is required", "targets[1].scope is required", "targets[2] must be an object"]),
+    ({"fault.scenario": "earthquake", "fault.mechanism": {}}, [SCENARIOS, "fault.mechanism is required"]),
+    ({"fault.scenario": "disk-fill", "fault.parameters": {"workers": 1}}, ["fault.parameters missing for disk-fill: min_free_gb, path"]),
+    ({"fault.scenario": "process-stop", "fault.parameters": []}, ["fault.parameters must be an object"]),
+    ({"fault.duration_min": True, "guards.max_nodes": 0}, ["fault.duration_min must be a positive integer", "guards.max_nodes must be a positive integer"]),
+    ({"fault.duration_min": 5.0, "guards.max_nodes": "3"}, ["fault.duration_min must be a positive integer", "guards.max_nodes must be a positive integer"]),
+    ({"fault.duration_min": 10**19, "guards.max_nodes": 10**40}, []),
+    ({"fault.duration_min": -5}, ["fault.duration_min must be a positive integer"]),
+    ({"guards.dry_run": "true", "guards.abort_conditions": "lag"}, ["guards.dry_run must be a boolean", "guards.abort_conditions must be a non-empty list"]),
+    ({"observability": 3, "verification.during_checks": []}, ["observability must be an object", "verification.during_checks must be a non-empty list"]),
+    ({"rollback.mode": "Manual", "rollback.steps": ...}, ["rollback.mode must be automatic or manual", "rollback.steps must be a non-empty list"]),
+]
+
+
+def changed(values: dict) -> str:
+    plan = copy.deepcopy(VALID)
+    for path, value in values.items():
+        *above, last = path.split(".")
+        place = plan
+        for name in above:
+            place = place[name]
+        if value is ...:
+            del place[last]
+        else:
+            place[last] = value
+    return json.dumps(plan)
 
 
-def _posint(x):
-    return type(x) is int and x > 0
+def plan_rows(spark, texts):
+    return spark.createDataFrame([(i, f"{i}.json", text) for i, text in enumerate(texts)], "plan_id long, path string, doc string")
 
 
-def py_errors(doc):
-    plan = _load(doc)
-    if plan is None:
-        return ["invalid json"]
-    errs = [f"missing top-level field: {k}" for k in REQ if k not in plan]
-    if errs:
-        return errs
+def test_errors_of_written_plans(spark):
+    texts = [changed(values) for values, _ in CASES] + ["{", "[1]", None, changed({}) + " more"]
+    want = [errors for _, errors in CASES] + [["invalid json"]] * 4
+    got = [[] for _ in want]
+    for r in docs.validate_plans(plan_rows(spark, texts)).orderBy("plan_id", "position").collect():
+        got[r.plan_id].append(r.error)
+        assert r.position == len(got[r.plan_id])
+    assert got == want
 
-    def section(name, check):
-        if not isinstance(plan[name], dict):
-            errs.append(f"{name} must be an object")
-        else:
-            check(plan[name])
-
-    def env(s):
-        errs.extend(f"environment.{k} is required" for k in ("name", "type") if not s.get(k))
-
-    def topo(s):
-        if not s.get("cluster"):
-            errs.append("topology.cluster is required")
-        if not _nonempty_list(s.get("roles")):
-            errs.append("topology.roles must be a non-empty list")
-
-    def fault(s):
-        sc = s.get("scenario")
-        known = isinstance(sc, str) and sc in SCEN
-        if not known:
-            errs.append("fault.scenario must be one of: " + ", ".join(sorted(SCEN)))
-        if not s.get("mechanism"):
-            errs.append("fault.mechanism is required")
-        if not _posint(s.get("duration_min")):
-            errs.append("fault.duration_min must be a positive integer")
-        params = s.get("parameters")
-        if not isinstance(params, dict):
-            errs.append("fault.parameters must be an object")
-        elif known:
-            missing = sorted(k for k in SCEN[sc] if k not in params)
-            if missing:
-                errs.append(f"fault.parameters missing for {sc}: {', '.join(missing)}")
-
-    def guards(s):
-        if not isinstance(s.get("dry_run"), bool):
-            errs.append("guards.dry_run must be a boolean")
-        if not _posint(s.get("max_nodes")):
-            errs.append("guards.max_nodes must be a positive integer")
-        if not _nonempty_list(s.get("abort_conditions")):
-            errs.append("guards.abort_conditions must be a non-empty list")
-
-    def obs(s):
-        if not _nonempty_list(s.get("metrics")):
-            errs.append("observability.metrics must be a non-empty list")
-
-    def ver(s):
-        errs.extend(f"verification.{k} must be a non-empty list" for k in ("prechecks", "during_checks", "success_conditions")
-                    if not _nonempty_list(s.get(k)))
-
-    def rb(s):
-        if s.get("mode") not in ("automatic", "manual"):
-            errs.append("rollback.mode must be automatic or manual")
-        errs.extend(f"rollback.{k} must be a non-empty list" for k in ("steps", "success_conditions") if not _nonempty_list(s.get(k)))
-
-    section("environment", env)
-    section("topology", topo)
-    targets = plan["targets"]
-    if not _nonempty_list(targets):
-        errs.append("targets must be a non-empty list")
-    else:
-        for i, t in enumerate(targets):
-            if not isinstance(t, dict):
-                errs.append(f"targets[{i}] must be an object")
-                continue
-            errs.extend(f"targets[{i}].{k} is required" for k in ("host", "role", "scope") if not t.get(k))
-    section("fault", fault)
-    section("guards", guards)
-    section("observability", obs)
-    section("verification", ver)
-    section("rollback", rb)
-    return errs
+
+# A made-up document whose values a reader could change: digits, key order, escapes, white space.
+WRITTEN = r"""
+ { "fault": {"scenario": "s", "parameters": { "z": 1.50, "a": 1e3, "big": 12345678901234567890123, "l": [15.0, {"b": 1, "a": 2.50}, "x, 5 null"],
+   "n": null, "t": true, "s": "say \"5\", \\ null 1.0", "e": {}, "neg": -0.10 } },
+   "verification": {"prechecks": ["plain 1.0", 1.0, {"b":1, "a" : 2.50}, null, false, ["[ {\"k\": 1.0} ]"]]} }"""
+
+
+def test_parameters_and_items_stay_as_written(spark):
+    table = plan_rows(spark, [WRITTEN, "{}", '{"fault": 3, "verification": {"prechecks": "x"}}'])
+    assert [tuple(r)[1:] for r in docs.plan_parameters(table).collect()] == [
+        ("s", "z", "1.50", "decimal"), ("s", "a", "1e3", "decimal"), ("s", "big", "12345678901234567890123", "integer"),
+        ("s", "l", '[15.0,{"b":1,"a":2.50},"x, 5 null"]', "array"), ("s", "n", "null", "null"), ("s", "t", "true", "boolean"),
+        ("s", "s", r'"say \"5\", \\ null 1.0"', "string"), ("s", "e", "{}", "object"), ("s", "neg", "-0.10", "decimal"),
+    ]
+    assert [tuple(r) for r in docs.plan_sections(table).collect()] == [
+        (0, "prechecks", i + 1, item)
+        for i, item in enumerate(["plain 1.0", "1.0", '{"b":1,"a":2.50}', "null", "false", r'["[ {\"k\": 1.0} ]"]'])
+    ]
+
+
+def test_runbook_of_a_written_plan(spark):
+    full = changed({
+        "fault.parameters": {"workers": 4, "ratio": 1.5, "deep": {"b": [1, None]}, "on": True}, "fault.duration_min": 10**20, "rollback.steps": [],
+        "verification.during_checks": [None, False, 7, "a \"b\""],
+    })
+    without = [changed({"fault.parameters": ...}), changed({"objective": ...}), changed({"targets": [{"host": "h"}]}), changed({"observability.metrics": "cpu"}),
+               changed({"fault.parameters": None}), changed({"rollback": ...}), "no json", changed({"version": ..., "guards.max_nodes": "x"})]
+    got = [r.runbook for r in runbooks.render_runbooks(plan_rows(spark, [full, *without])).orderBy("plan_id").collect()]
+    assert got[0] == """# Fault Injection Runbook
+
+## Summary
+- Objective: Hold a lock
+- Environment: lab (test)
+- Cluster: c1
+- Scenario: cpu-saturation
+- Mechanism: stress
+- Duration: 100000000000000000000 minutes
+
+## Targets
+- h1 (primary, instance)
+
+## Parameters
+- workers: 4
+- ratio: 1.5
+- deep: {"b":[1,null]}
+- on: True
+
+## Prechecks
+- healthy
+
+## Observability
+- cpu
+
+## Abort Conditions
+- replication lag > 60s
+
+## During Drill
+- None
+- False
+- 7
+- a "b"
+
+## Rollback
+
+
+## Success Conditions
+- cpu > 90%
+
+## Rollback Success Conditions
+- cpu < 20%"""
+    assert "## Parameters\n\n\n## Prechecks" in got[1]
+    assert got[2:8] == [None] * 6
+    assert got[8] is not None
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -114,12 +166,6 @@ def plan_table(request, spark, data_root):
     return spark.read.parquet(f"{data_root}/{request.param}/fault_plans.parquet")
 
 
-def test_validate_plans_equals_rules(plan_table):
-    want = sorted((r.plan_id, i + 1, e) for r in plan_table.collect() for i, e in enumerate(py_errors(r.doc)))
-    got = sorted(tuple(r) for r in docs.validate_plans(plan_table).collect())
-    assert got == want
-
-
 def test_read_plans_flags(plan_table):
     want = {}
     for r in plan_table.collect():
@@ -131,8 +177,8 @@ def test_read_plans_flags(plan_table):
     assert got == want
 
 
-def test_targets_sections_and_missing(plan_table):
-    targets, sections, missing = [], [], []
+def test_targets_and_sections(plan_table):
+    targets, sections = [], []
     names = {"prechecks": ("verification", "prechecks"), "during_checks": ("verification", "during_checks"),
              "success": ("verification", "success_conditions"), "abort": ("guards", "abort_conditions"),
              "metrics": ("observability", "metrics"), "rollback_steps": ("rollback", "steps"),
@@ -153,14 +199,14 @@ def test_targets_sections_and_missing(plan_table):
             if isinstance(items, list):
                 for i, it in enumerate(items, start=1):
                     sections.append((r.plan_id, name, i, it if isinstance(it, str) else json.dumps(it, separators=(",", ":"))))
-        fault = plan.get("fault")
-        if isinstance(fault, dict) and isinstance(fault.get("scenario"), str) and fault["scenario"] in SCEN \
-                and isinstance(fault.get("parameters"), dict):
-            need = sorted(k for k in SCEN[fault["scenario"]] if k not in fault["parameters"])
-            missing.append((r.plan_id, fault["scenario"], ", ".join(need)))
     assert sorted(tuple(x) for x in docs.plan_targets(plan_table).collect()) == sorted(targets)
     assert sorted(tuple(x) for x in docs.plan_sections(plan_table).collect()) == sorted(sections)
-    assert sorted(tuple(x) for x in docs.plan_missing_parameters(plan_table).collect()) == sorted(missing)
+
+
+def test_missing_parameters_of_written_plans(spark):
+    texts = [changed({}), changed({"fault.scenario": "clock-skew"}), changed({"fault.scenario": "x"}), changed({"fault.parameters": 1}), "{}", "{"]
+    got = [tuple(r) for r in docs.plan_missing_parameters(plan_rows(spark, texts)).collect()]
+    assert got == [(0, "cpu-saturation", ""), (1, "clock-skew", "offset_sec, time_sync_service")]
 
 
 def test_windows_and_parameters(plan_table):
@@ -188,6 +234,8 @@ def test_made_up_documents(spark):
     parsed = {r.rule: (r.kind, r.metric, r.op, r.threshold, r.unit) for r in docs.rules_of(rules).collect()}
     assert parsed["Replication  LAG >= 30 sec"] == ("threshold", "replication lag", ">=", 30.0, "sec")
     assert parsed["failover starts"][0] == "event"
+    units = spark.createDataFrame([("延迟 >= 2 秒",), ("lag > 3 µs",)], "rule string")
+    assert [tuple(r)[1:] for r in docs.rules_of(units).collect()] == [("threshold", "延迟", ">=", 2.0, "秒"), ("threshold", "lag", ">", 3.0, "µs")]
     assert parsed["disk usage > 85%"] == ("threshold", "disk usage", ">", 85.0, "%")
 
 
