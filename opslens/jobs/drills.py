@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.operators import drills, latency, prechecks
+from opslens.operators import drills, latency, prechecks, recoveries
 from opslens.sources import read_table
 
 
@@ -47,3 +47,12 @@ def drill_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return prechecks.drill_precheck(
         _t(spark, data_dir, "fault_plans"), _t(spark, data_dir, "session_samples"), _t(spark, data_dir, "replica_lag")
     )
+
+
+def drill_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When every bloat and lock drill recovered by the rule of its type, how well, and its grade."""
+    probes = _t(spark, data_dir, "probe_latency")
+    return recoveries.drill_recoveries(
+        _t(spark, data_dir, "fault_plans"), _t(spark, data_dir, "session_samples"), _t(spark, data_dir, "table_stats_samples"),
+        probes, latency.latency_baseline(probes),
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opslens.operators import deadlocks as deadlock_operators
 from opslens.operators import monitoring as mon
 from opslens.sources import read_table
 
@@ -100,3 +101,8 @@ def long_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def slow_active_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active queries running longer than ``seconds``, longest first, with their first 60 characters."""
     return mon.slow_active_queries(_t(spark, data_dir, "session_samples"))
+
+
+def deadlocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that block one another in a circle, and how many others they hold up."""
+    return deadlock_operators.deadlocks(read_table(spark, data_dir, "lock_samples"))

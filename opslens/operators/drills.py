@@ -309,39 +309,49 @@ def tick_stats(probes: DataFrame, baseline: DataFrame, every_seconds: int = 30)
     return agg.select("run_id", F.col("w.start").alias("tick_start"), F.col("w.end").alias("tick_end"), "probes", "max_ratio")
 
 
-def recovery_from_ticks(
-    ticks: DataFrame, stats: DataFrame, sessions: DataFrame, locks: DataFrame, slowdown: float = 2.0
-) -> DataFrame:
-    """Per run: first degraded tick, first healthy tick after it, and the verdict of the next tick.
-
-    The tick table is small (one row per run and interval); health enters as of each
-    tick's end and the next tick comes from a window over each run's ticks.
-    """
+def tick_health(ticks: DataFrame, stats: DataFrame, sessions: DataFrame, locks: DataFrame) -> DataFrame:
+    """``ticks`` with ``ok``: whether the cluster was healthy as of each tick's end."""
     from opslens.operators.asof import asof_join_each
 
     dead, holders, waiting = health_snapshots(stats, sessions, locks)
-    t = asof_join_each(
-        ticks, [(dead, "snap_at", "dead_ok"), (holders, "snap_at", "holders"), (waiting, "snap_at", "waiting_sessions")],
-        "tick_end",
-    )
-    t = t.withColumn("ok", F.coalesce(healthy(F.col("dead_ok"), F.col("holders"), F.col("waiting_sessions")), F.lit(False)))
-    w = Window.partitionBy("run_id").orderBy("tick_start")
-    t = t.withColumn("next_ratio", F.lead("max_ratio").over(w)).withColumn("next_tick", F.lead("tick_start").over(w))
-    degraded = t.filter(F.coalesce(F.col("max_ratio") >= slowdown, F.lit(False))).groupBy("run_id").agg(
-        F.min("tick_start").alias("degraded_tick")
-    )
-    after = t.join(degraded, "run_id").filter(F.col("ok") & (F.col("tick_start") > F.col("degraded_tick")))
-    first = after.groupBy("run_id").agg(F.min(F.struct("tick_start", "next_tick", "next_ratio")).alias("r"))
-    out = degraded.join(first, "run_id", "left")
-    verdict = F.when(F.col("r.next_tick").isNotNull(), F.when(
-        F.coalesce(F.col("r.next_ratio") <= 2.0, F.lit(False)), "recovered").otherwise("partial"))
-    minutes = F.floor((F.unix_micros("r.tick_start") - F.unix_micros("degraded_tick")) / 60_000_000).cast("bigint")
-    return out.select(
-        "run_id", "degraded_tick", F.col("r.tick_start").alias("recovered_tick"), F.col("r.next_tick").alias("next_tick"),
-        F.col("r.next_ratio").alias("next_max_ratio"), verdict.alias("verdict"), minutes.alias("minutes_to_recover"),
+    series = [(dead, "snap_at", "dead_ok"), (holders, "snap_at", "holders"), (waiting, "snap_at", "waiting_sessions")]
+    state = asof_join_each(ticks, series, "tick_end")
+    ok = F.coalesce(healthy(F.col("dead_ok"), F.col("holders"), F.col("waiting_sessions")), F.lit(False))
+    return state.select("run_id", "tick_start", "max_ratio", ok.alias("ok"))
+
+
+def follow_runs(ticks: DataFrame, known: DataFrame | None = None, slowdown: float = 2.0) -> DataFrame:
+    """How far every run has come: its first degraded tick, the first healthy one after it, and the next with its ratio.
+
+    ``known`` is the result for earlier ticks; what it holds stays, so ticks may come in any number
+    of parts as long as these follow each other in time.
+    """
+    steps = ["degraded_tick", "recovered_tick", "next"]
+    tick, after = F.struct("tick_start", "max_ratio"), lambda step: F.col("tick_start") > F.col(step)
+    if known is None:
+        known = ticks.select("run_id", *[F.lit(None).cast("timestamp").alias(s) for s in steps[:2]], F.when(F.lit(False), tick).alias("next")).limit(0)
+    conditions = [F.col("max_ratio") >= slowdown, F.col("ok") & after("degraded_tick"), after("recovered_tick")]
+    for step, condition, found in zip(steps, conditions, (F.col("tick_start"), F.col("tick_start"), tick), strict=True):
+        new = ticks.join(known.select("run_id", *steps), "run_id", "left").where(condition).groupBy("run_id").agg(F.min(found).alias("_new"))
+        known = known.join(new, "run_id", "full").withColumn(step, F.coalesce(step, "_new")).drop("_new")
+    return known
+
+
+def recovery_verdicts(runs: DataFrame) -> DataFrame:
+    """Verdict and minutes to recovery of followed runs: recovered if the next tick was at most twice as slow as usual."""
+    verdict = F.when(F.col("next").isNotNull(), F.when(F.col("next.max_ratio") <= 2.0, "recovered").otherwise("partial"))
+    minutes = F.floor((F.unix_micros("recovered_tick") - F.unix_micros("degraded_tick")) / 60_000_000).cast("bigint")
+    return runs.select(
+        "run_id", "degraded_tick", "recovered_tick", F.col("next.tick_start").alias("next_tick"),
+        F.col("next.max_ratio").alias("next_max_ratio"), verdict.alias("verdict"), minutes.alias("minutes_to_recover"),
     )
 
 
+def recovery_from_ticks(ticks: DataFrame, stats: DataFrame, sessions: DataFrame, locks: DataFrame) -> DataFrame:
+    """Per run: first degraded tick, first healthy tick after it, and the verdict of the next tick."""
+    return recovery_verdicts(follow_runs(materialize(tick_health(ticks, stats, sessions, locks))))
+
+
 # --- success rules -------------------------------------------------------------
 
 # Metric names of plan conditions and the measurement each one reads.

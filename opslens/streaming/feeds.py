@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.streaming.sink import BatchLog, run_available
+from opslens.streaming.sink import BatchLog, ClosingTable, run_available
 
 # Changes arrive up to 6 hours late; keep state a little longer.
 CHANGE_LATENESS = "7 hours"
@@ -21,14 +21,13 @@ def lag_per_minute_node(lag: DataFrame) -> DataFrame:
 
 
 def lag_breaches(spark: SparkSession, lag: DataFrame, base: str, limit_s: float = 30) -> DataFrame:
-    """Abort signals per minute: worst lag above the limit and how many nodes were above it."""
-    log = BatchLog(f"{base}/lag")
-    run_available(lag_per_minute_node(lag), f"{base}/checkpoint", "update", for_each_batch=log.write)
-    per = log.latest(spark, ["minute", "node_name"])
-    signals = per.groupBy("minute").agg(
-        F.max("max_lag_s").alias("max_lag_s"), F.count_if(F.col("max_lag_s") > limit_s).alias("nodes")
+    """Append an abort signal whenever a node's worst lag in a minute rises above the limit; return one row per minute."""
+    signals = BatchLog(f"{base}/signals")
+    append = lambda batch, batch_id: signals.write(batch.where(F.col("max_lag_s") > limit_s), batch_id)
+    run_available(lag_per_minute_node(lag), f"{base}/checkpoint", "update", for_each_batch=append)
+    return signals.read(spark).groupBy("minute").agg(
+        F.max("max_lag_s").alias("max_lag_s"), F.count_distinct("node_name").alias("nodes")
     )
-    return signals.filter(F.col("max_lag_s") > limit_s)
 
 
 def change_counts(changes: DataFrame) -> DataFrame:
@@ -37,15 +36,14 @@ def change_counts(changes: DataFrame) -> DataFrame:
     agg = fresh.groupBy(F.window("changed_at", "1 minute").alias("w"), "op", "order_id").agg(
         F.count(F.lit(1)).alias("changes")
     )
-    return agg.select(F.col("w.start").alias("minute"), "op", "order_id", "changes")
+    return agg.select(F.col("w.start").alias("minute"), F.col("w.end").alias("minute_end"), "op", "order_id", "changes")
 
 
 def order_change_rate(spark: SparkSession, changes: DataFrame, base: str) -> DataFrame:
-    """Per minute and op: changes and distinct orders, from the stream's batch log."""
-    log = BatchLog(f"{base}/changes")
-    run_available(change_counts(changes), f"{base}/checkpoint", "update", for_each_batch=log.write)
-    per = log.latest(spark, ["minute", "op", "order_id"])
-    return per.groupBy("minute", "op").agg(
+    """Per minute and op: changes and distinct orders, from a table of closed minutes and those still open."""
+    table = ClosingTable(f"{base}/changes", ["minute", "op", "order_id"], "minute", "minute_end", CHANGE_LATENESS)
+    run_available(change_counts(changes), f"{base}/checkpoint", "update", for_each_batch=table.write)
+    return table.read(spark).groupBy("minute", "op").agg(
         F.sum("changes").cast("bigint").alias("changes"), F.count(F.lit(1)).alias("orders")
     )
 

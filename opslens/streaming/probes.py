@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.operators import drills
 from opslens.operators.latency import latency_baseline, spans_of, tag_probes
-from opslens.streaming.sink import BatchLog, run_available
+from opslens.streaming.sink import BatchLog, ClosingTable, run_available
 
 # Probes may arrive up to a few hours late; state is kept this long past the watermark.
 LATENESS = "6 hours"
@@ -40,12 +43,10 @@ def interval_metrics(probes: DataFrame, every_seconds: int = 30) -> DataFrame:
 
 
 def probe_metrics_per_interval(spark: SparkSession, probes: DataFrame, base: str, every_seconds: int = 30) -> DataFrame:
-    """Run the interval metrics stream into a batch log; the table is the latest row per interval."""
-    log = BatchLog(f"{base}/intervals")
-    run_available(interval_metrics(probes, every_seconds), f"{base}/checkpoint", "update", for_each_batch=log.write)
-    return log.latest(spark, ["interval_start", "query_name"]).select(
-        "interval_start", "interval_end", "query_name", "probes", "nonnull", "p95", "max_ms"
-    )
+    """Write the metrics of closed intervals to a table; the result also has those still open."""
+    table = ClosingTable(f"{base}/intervals", ["interval_start", "query_name"], "interval_start", "interval_end", LATENESS)
+    run_available(interval_metrics(probes, every_seconds), f"{base}/checkpoint", "update", for_each_batch=table.write)
+    return table.read(spark)
 
 
 def latency_slowdown_stream(spark: SparkSession, probes: DataFrame, table: DataFrame, base: str) -> DataFrame:
@@ -65,8 +66,7 @@ def incident_spans_stream(
 
     When the run stops, spans still open in the stream's state are the latest ones of
     each query: every alerting probe at or after the end of the query's last closed
-    span.  They are computed from the table over that tail only (a pushed-down time
-    filter), so the returned table holds every span.
+    span.  They are computed from the table over that tail only, so the returned table holds every span.
     """
     alerting = dedup_stream(probes).filter(F.col("latency_ms") >= limit_ms)
     run_available(spans_of(alerting, gap_minutes), f"{base}/checkpoint", "append", sink_path=f"{base}/spans")
@@ -78,21 +78,39 @@ def incident_spans_stream(
     return closed.unionByName(spans_of(tail_rows, gap_minutes))
 
 
+class RecoveryWatch:
+    """Follows every drill run through its closed ticks and writes after each batch how far it has come.
+
+    Ticks close in the order of time, so what is known of a run is enough to go on with the next ones.
+    """
+
+    def __init__(self, base: str, health: Callable[[DataFrame], DataFrame]):
+        self.ticks = ClosingTable(f"{base}/ticks", ["run_id", "tick_start"], "tick_start", "tick_end", LATENESS)
+        self.runs, self.health = BatchLog(f"{base}/runs"), health
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        self.ticks.write(batch, batch_id)
+        closed = self.health(self.ticks.closed.batch(spark, batch_id, batch.schema))
+        self.runs.write(drills.follow_runs(closed, self.runs.batch(spark, batch_id - 1) if batch_id else None), batch_id)
+
+    def verdicts(self, spark: SparkSession) -> DataFrame:
+        """The state of all runs, as of the closed ticks and then of those still open."""
+        last = self.runs.last(spark)
+        return drills.recovery_verdicts(drills.follow_runs(self.health(self.ticks.open.batch(spark, last)), self.runs.batch(spark, last)))
+
+
 def recovery_stream(
     spark: SparkSession, probes: DataFrame, table: DataFrame, stats: DataFrame, sessions: DataFrame,
     locks: DataFrame, base: str, every_seconds: int = 30,
 ) -> DataFrame:
     """Recovery per drill run from the probe stream, one observation per fixed tick.
 
-    The stream keeps, per run and tick, the probe count and worst slowdown ratio
-    against baselines computed once from the table; a tick that is still open when the
-    run stops is kept from its latest update.  Recovery is the first healthy tick after
-    the first degraded one, judged by the following tick.
+    A tick holds the worst slowdown against baselines computed once from the table.  Recovery is
+    the first healthy tick after the first degraded one, judged by the following tick; it is
+    written while the stream runs, as soon as those ticks are closed.
     """
-    from opslens.operators.drills import recovery_from_ticks, tick_stats
-
-    ticks = tick_stats(dedup_stream(probes), latency_baseline(table), every_seconds)
-    log = BatchLog(f"{base}/ticks")
-    run_available(ticks, f"{base}/checkpoint", "update", for_each_batch=log.write)
-    latest = log.latest(spark, ["run_id", "tick_start"])
-    return recovery_from_ticks(latest, stats, sessions, locks)
+    ticks = drills.tick_stats(dedup_stream(probes), latency_baseline(table), every_seconds)
+    watch = RecoveryWatch(base, lambda closed: drills.tick_health(closed, stats, sessions, locks))
+    run_available(ticks, f"{base}/checkpoint", "update", for_each_batch=watch)
+    return watch.verdicts(spark)

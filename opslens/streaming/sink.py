@@ -2,14 +2,15 @@
 
 ``BatchLog`` is an append-only table of micro-batch outputs: batch ``n`` goes to
 ``<path>/batch=n`` and a retried batch overwrites its own folder, so a restart
-after a failure never writes a batch twice.  An update-mode aggregate stores the
-new value of every key it touched; the table's current content is, per key, the
-row of the highest batch.  ``availableNow`` runs process what has arrived and stop,
-the way a scheduled job consumes a feed.
+after a failure never writes a batch twice.  ``ClosingTable`` keeps the results of an
+aggregate over intervals and writes each interval once, when it is closed.
+``availableNow`` runs process what has arrived and stop, the way a scheduled job
+consumes a feed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,49 @@ class BatchLog:
             reader = reader.schema(schema)
         return reader.option("basePath", self.path).parquet(f"{self.path}/batch=*")
 
-    def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        """Per key, the row written by the highest batch."""
-        rows = self.read(spark)
-        others = [c for c in rows.columns if c not in keys and c != "batch"]
-        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch")).alias("_r"))
-        return best.select(*keys, "_r.*")
+    def batch(self, spark: SparkSession, batch_id: int, schema=None) -> DataFrame:
+        """What one batch wrote."""
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(f"{self.path}/batch={batch_id}")
+
+    def last(self, spark: SparkSession) -> int:
+        """The number of the last batch; it may have written no rows."""
+        files = spark.read.parquet(f"{self.path}/batch=*").inputFiles()
+        return max(int(re.search(r"/batch=(\d+)/", name).group(1)) for name in files)
+
+
+class ClosingTable:
+    """A table of intervals that are written once they are closed, beside those that may still change.
+
+    An update-mode aggregate sends the new value of every interval it touched.  After each batch
+    ``<path>/closed/batch=n`` gets the intervals that ended ``lateness`` before the latest one
+    began, which the stream's watermark lets nobody change any more; ``<path>/open/batch=n`` holds
+    the others.  A batch reads what the one before it left open and nothing older, and a batch that
+    is run again writes the same rows to the same place.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], start: str, end: str, lateness: str):
+        self.closed, self.open = BatchLog(f"{path}/closed"), BatchLog(f"{path}/open")
+        self.keys, self.start, self.end, self.lateness = list(keys), start, end, lateness
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()  # or the stream's state would be worked out for each use
+        try:
+            now = batch
+            if batch_id > 0:
+                before = self.open.batch(spark, batch_id - 1, batch.schema)
+                now = batch.unionByName(before.join(batch.select(*self.keys), self.keys, "left_anti"))
+            limit = now.select((F.max(self.start) - F.expr(f"interval {self.lateness}")).alias("limit")).first()["limit"]
+            done = F.lit(False) if limit is None else F.col(self.end) <= F.lit(limit)
+            self.closed.write(now.where(done), batch_id)
+            self.open.write(now.where(~done), batch_id)
+        finally:
+            batch.unpersist()
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        """All closed intervals, and those that the last batch left open."""
+        return self.closed.read(spark, schema).drop("batch").unionByName(self.open.batch(spark, self.open.last(spark), schema))
 
 
 def run_available(

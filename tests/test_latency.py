@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+from collections import defaultdict
 
 import pytest
 
 from opslens.jobs import latency as jobs
-from opslens.operators import latency, latency_sql
+from opslens.operators import latency, latency_sql, rollups
 from opslens.operators.asof import asof_join
 from opslens.operators.monitoring import waiting_count
 from opslens.session import run_dir
-from opslens.sources import SCHEMAS, workload_log
+from opslens.sources import SCHEMAS, read_table, workload_log
 from tests.conftest import assert_same_as_sql
 
 NAMES = [
@@ -123,3 +124,40 @@ def test_ddl_tags_follow_the_duration(spark):
         1: (1, "add_column", 5000, "BLOCKED", True), 2: (2, "add  index", 4999, "waiting", False),
         3: (3, "add_column", 1000, "waiting", False), 4: (3, "add_column", 999, "", True),
     }
+
+
+def test_rollups_answer_within_the_rank_error(spark, small_dir):
+    table = read_table(spark, small_dir, "probe_latency")
+    path = run_dir(spark, "rollups-test")
+    for _ in range(2):  # a rerun replaces what it wrote
+        rollups.store_rollups(table, path)
+    groups = defaultdict(list)
+    for p in table.dropDuplicates(["probe_id"]).where("latency_ms is not null").collect():
+        groups[p.query_name, p.sampled_at.date()].append(p.latency_ms)
+    got = {(r.query_name, r.period_start.date()): r for r in rollups.percentiles(rollups.read_rollups(spark, path)).collect()}
+    assert got.keys() == groups.keys()
+    for key, values in groups.items():
+        r, n = got[key], len(values)
+        assert (r.samples, r.max_ms) == (n, max(values))
+        for q, value in ((0.5, r.p50_ms), (0.95, r.p95_ms)):
+            first, last = sum(v < value for v in values) + 1, sum(v <= value for v in values)
+            assert first <= last and first - 0.01 * n - 1 <= q * n <= last + 0.01 * n + 1
+
+
+def test_log_lines_with_numbers_beyond_their_type(spark):
+    # Made-up log lines: good ones, and ones that look good but hold a number or time that does not fit.
+    lines = [
+        "[2026-03-02 10:00:00] WORKLOAD[1] q 基线 5 ms → 12 ms (2.4x) slow \r", "[2026-03-02 10:00:00] DDL[2] add_index 7000 ms BLOCKED",
+        "[2026-03-02 10:00:00] WORKLOAD[99999999999] q 基线 5 ms → 12 ms (2.4x)", "[2026-03-02 10:00:00] WORKLOAD[1] q 基线 5 ms → 99999999999999999999 ms",
+        "[2026-03-02 10:00:00] WORKLOAD[1] q 基线 99999999999999999999 ms → 5 ms", "[2026-02-30 10:00:00] DDL[2] add_index 7 ms",
+        "[2026-03-02 10:00:00] DDL[2] add_index 99999999999999999999 ms", "\x01" * 11 + "1", "[" + "\x01" * 11, "", None,
+        "[2026-03-02 10:00:00] WORKLOAD[1] q 基线 ? ms → 12 ms",
+    ]
+    table = spark.createDataFrame(list(enumerate(["f"] * len(lines))), "line_id long, log_file string")
+    table = table.join(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"), "line_id")
+    got = {r.line_id: tuple(r)[3:] for r in workload_log.parse_workload_log(table).collect()}
+    nothing = (None,) * 7 + (False,)
+    want = {i: nothing for i in range(len(lines))}
+    want |= {0: ("WORKLOAD", 1, "q", 5, 12, 2.4, "slow", True), 1: ("DDL", 2, "add_index", None, 7000, None, "BLOCKED", True),
+             11: ("WORKLOAD", 1, "q", None, 12, None, None, True)}
+    assert got == want
