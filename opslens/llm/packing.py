@@ -25,7 +25,7 @@ from opslens.llm.texts import id_and_text, kept_by_worker
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: Cost of a window, of ending one inside a document, and of ending one inside a sentence, in padding tokens.
 WINDOW_COST, CUT_COST, BREAK_COST = 24, 8, 40
-#: Inside a sentence a window may end at multiples of so many tokens.
+#: Inside a sentence longer than a window, one may end at multiples of so many tokens.
 BREAK_STEP = 128
 #: Tokens that a task packs at a time.
 BLOCK = 1 << 20
@@ -69,12 +69,18 @@ def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, least: int
 
 
 def _candidates(ids: np.ndarray, doc_ends: np.ndarray, enders: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    sentences = np.flatnonzero(enders[ids]) + 1
-    breaks = np.arange(BREAK_STEP, len(ids), BREAK_STEP) if window >= BREAK_STEP else np.arange(1, len(ids))
-    ends = np.unique(np.concatenate((doc_ends, sentences, breaks)))
-    penalties = np.full(len(ends), BREAK_COST)
-    penalties[np.searchsorted(ends, sentences)] = CUT_COST
+    """Where windows may end, and at what cost: behind documents and sentences, and inside sentences longer than a window."""
+    ends = np.unique(np.concatenate((doc_ends, np.flatnonzero(enders[ids]) + 1)))
+    penalties = np.full(len(ends), CUT_COST)
     penalties[np.searchsorted(ends, doc_ends)] = 0
+    starts = np.concatenate(([0], ends[:-1]))
+    step = BREAK_STEP if window >= BREAK_STEP else 1
+    breaks = [np.arange(starts[i] + step, ends[i], step) for i in np.flatnonzero(ends - starts > window)]
+    if breaks:
+        ends = np.concatenate((ends, *breaks))
+        penalties = np.concatenate((penalties, np.full(len(ends) - len(penalties), BREAK_COST)))
+        order = np.argsort(ends)
+        ends, penalties = ends[order], penalties[order]
     return ends, penalties
 
 
@@ -140,7 +146,7 @@ def pack(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         as_bytes = lambda ids: np.array(ids, "<u4").tobytes()
-        encoder = kept_by_worker(("ids", hash(sent.value)), lambda: ChunkEncoder(sent.value, as_bytes))
+        encoder = kept_by_worker(("ids", hash(sent.value)), lambda: ChunkEncoder(sent.value, as_bytes, share_words=True))
         vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=True)
         enders = np.zeros(max(end_id, *vocabulary.values()) + 1, bool)
         enders[[i for token, i in vocabulary.items() if token.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True

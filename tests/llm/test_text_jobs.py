@@ -66,6 +66,30 @@ def test_token_counts_equal_the_library(docs):
     assert rows(got, "doc_id", "n_bytes", "n_tokens", "over_limit") == sorted(((*c, c[2] > 1024) for c in counted), key=repr)
 
 
+def test_words_shared_by_chunks_give_the_same_ids():
+    from opslens.llm.chunks import ChunkEncoder
+
+    vocabulary = open(WORD_BPE, encoding="utf-8").read()
+    texts = [t or "" for _, t in ODD] + ["Kalo, kalo. KALO...\nkalo\tKalo.,. ÄPFEL, Äpfel. İstanbul. <|ENDOFTEXT|>Word. a<|endoftext|>.", "x.y, 3. ,. it's. ΣΑΣ."]
+    encoder = ChunkEncoder(vocabulary, list, most=50, share_words=True)
+    assert encoder.cut
+    for text, chunks in zip(texts, encoder.encode(texts), strict=True):
+        assert [i for ids in chunks for i in ids] == tokenizer(WORD_BPE).encode(text, add_special_tokens=False).ids
+
+
+def test_windows_end_inside_a_sentence_only_if_it_exceeds_them():
+    enders = np.array([False, True])
+    r = random.Random(6)
+    tokens = np.array([int(r.random() < 0.02) for _ in range(6000)] + [0] * 700 + [1] * 5)
+    ends, penalties = packing._candidates(tokens, np.array([3000, 6000, 6705]), enders, 256)
+    natural = {3000, 6000, 6705, *(np.flatnonzero(tokens) + 1).tolist()}
+    inside = sorted(set(ends.tolist()) - natural)
+    assert inside and all(penalties[ends.tolist().index(x)] == packing.BREAK_COST for x in inside)
+    for x in inside:
+        assert min(n for n in natural if n > x) - max(n for n in natural | {0} if n < x) > 256
+    assert np.diff(ends, prepend=0).max() <= 256 and np.diff(ends).min() > 0
+
+
 @pytest.mark.parametrize("window", [64, 4096])
 def test_packing_places_every_token_once(docs, window):
     t, end = tokenizer(WORD_BPE), 2
