@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -39,47 +40,16 @@ def separable(tokenizer_json: str) -> bool:
     )
 
 
-def plain_word(tokenizer_json: str) -> Callable[[str], tuple[str, str]] | None:
-    """A function that cuts a chunk into a word and the stops after it, which may be encoded alone.
-
-    The word is returned as the tokenizer's normalizer reads it, so " Word,", "\\nword" and " word."
-    share one.  None if the tokenizer does not keep letters apart from other signs.
-    """
-    parts = json.loads(tokenizer_json)
-    if "[^\\s\\p{L}\\p{N}]+" not in json.dumps(parts["pre_tokenizer"]).replace("\\\\", "\\"):
-        return None
-    if any(set(".,") & set(t["content"]) for t in parts["added_tokens"]):
-        return None
-    steps = parts["normalizer"] or {}
-    steps = steps.get("normalizers", [steps])
-    lowers = any(x.get("type") == "Lowercase" for x in steps)
-    one_space = any(x.get("type") == "Replace" and x["pattern"] == {"Regex": "\\s+"} and x["content"] == " " for x in steps)
-
-    def cut(chunk: str) -> tuple[str, str]:
-        word = chunk.rstrip(".,")
-        letters = word.lstrip(PLAIN)
-        if not letters.isalpha():
-            return chunk, ""
-        stops = chunk[len(word) :]
-        if one_space and len(letters) < len(word):
-            word = " " + letters
-        return word.lower() if lowers and word.isascii() else word, stops
-
-    return cut
-
-
 class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers ``value(ids)`` of every chunk.
 
     ``known`` holds values that stay; what is learned besides is forgotten once it exceeds
-    ``most`` characters, which bounds the memory of a worker.  With ``share_words`` words are
-    remembered apart from their case and the stops behind them, up to ``most`` characters too, and
-    new chunks are put together from them; values must then add up as their ids do.
+    ``most`` characters, which bounds the memory of a worker.
     """
 
     def __init__(
         self, tokenizer_json: str, value: Callable[[list[int]], Any], known: dict[str, Any] | None = None,
-        most: int = 16_000_000, share_words: bool = False,
+        most: int = 16_000_000,
     ) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
         from tokenizers import Tokenizer
@@ -88,10 +58,8 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.split = split_chunks if separable(tokenizer_json) else lambda text: [text] if text else []
-        self.cut = plain_word(tokenizer_json) if share_words else None
         self.value, self.known, self.most = value, dict(known or {}), most
         self.values, self.size = dict(self.known), 0
-        self.words, self.words_size = {}, 0
 
     def encode(self, texts: Iterable[str]) -> Iterable[list[Any]]:
         """For each text, the values of its chunks in order."""
@@ -101,25 +69,82 @@ class ChunkEncoder:
                 if self.size > self.most:
                     self.values, self.size = dict(self.known), 0
                     new = list(set(chunks).difference(self.values))
-                self._learn(new)
+                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+                self.values.update(zip(new, (self.value(x.ids) for x in found), strict=True))
+                self.size += sum(map(len, new))
             yield list(map(self.values.__getitem__, chunks))
 
-    def _learn(self, new: list[str]) -> None:
-        if self.cut:
-            cuts = [self.cut(chunk) for chunk in new]
-            parts = {part for cut in cuts for part in cut}
-            if unknown := list(parts.difference(self.words)):
-                if self.words_size > self.most:
-                    self.words, self.words_size = {}, 0
-                    unknown = list(parts)
-                self.words.update(self._encoded(unknown))
-                self.words_size += sum(map(len, unknown))
-            words = self.words
-            self.values.update((chunk, words[word] + words[stops] if stops else words[word]) for chunk, (word, stops) in zip(new, cuts, strict=True))
-        else:
-            self.values.update(self._encoded(new))
-        self.size += sum(map(len, new))
-
-    def _encoded(self, parts: list[str]) -> Iterable[tuple[str, Any]]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return zip(parts, (self.value(x.ids) for x in found), strict=True)
+
+def bare_model(tokenizer_json: str) -> str | None:
+    """The tokenizer without the steps that leave lower-case words as they are, or None if it has others.
+
+    Such a tokenizer ignores case and white space and keeps letters apart from other signs.
+    """
+    parts = json.loads(tokenizer_json)
+    steps = (parts["normalizer"] or {}).get("normalizers", [])
+    space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    split, *rest = (parts["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    pattern = split.get("pattern", {}).get("Regex", "").split("|")
+    apart = r"[\p{L}]+" in pattern and r"[^\s\p{L}\p{N}]+" in pattern and (split["behavior"], split["invert"]) == ("Removed", True)
+    plain = [(x["type"], x.get("add_prefix_space"), x.get("use_regex")) for x in rest] == [("ByteLevel", False, False)]
+    if not apart or not plain or steps != [{"type": "NFC"}, space, {"type": "Lowercase"}]:
+        return None
+    return json.dumps(parts | {"normalizer": None, "pre_tokenizer": rest[0], "added_tokens": []})
+
+
+class Remembered(dict):
+    """Values that ``make`` works out when they are first looked up; ``size`` counts the characters of their keys."""
+
+    def __init__(self, make: Callable[[str], Any]) -> None:
+        self.make, self.size = make, 0
+
+    def __missing__(self, key: str) -> Any:
+        self.size += len(key)
+        self[key] = value = self.make(key)
+        return value
+
+
+class WordEncoder:
+    """Encodes texts chunk by chunk, and chunks by the words in them.
+
+    " Word,", "word." and "\\nWORD" share one word if the tokenizer makes no difference between
+    them.  ``value(ids)`` is remembered for chunks and for words, up to ``most`` characters each;
+    values must add up as their ids do.
+    """
+
+    def __init__(self, tokenizer_json: str, value: Callable[[list[int]], Any], most: int = 16_000_000) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        bare = bare_model(tokenizer_json)
+        self.bare = Tokenizer.from_str(bare) if bare else None
+        self.split = split_chunks if separable(tokenizer_json) else lambda text: [text] if text else []
+        self.value, self.most = value, most
+        self.chunks, self.words = Remembered(self._chunk), Remembered(self._word)
+
+    def _word(self, word: str) -> Any:
+        return self.value(self.bare.encode(word, add_special_tokens=False).ids)
+
+    def _chunk(self, chunk: str) -> Any:
+        if self.bare:
+            body = chunk.lstrip(PLAIN)
+            word = body.rstrip(".,")
+            if word.isalpha():
+                stops = body[len(word) :]
+                if word.isascii():
+                    word = word.lower()
+                if word.islower() and unicodedata.is_normalized("NFC", word):
+                    return self.words[word] + self.words[stops] if stops else self.words[word]
+        return self.value(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+
+    def encode(self, texts: Iterable[str]) -> Iterable[list[Any]]:
+        """For each text, the values of its chunks in order."""
+        for text in texts:
+            if self.chunks.size > self.most:
+                self.chunks = Remembered(self._chunk)
+            if self.words.size > self.most:
+                self.words = Remembered(self._word)
+            yield list(map(self.chunks.__getitem__, self.split(text)))

@@ -8,6 +8,7 @@ cuts takes n steps.  Every task packs the rows it reads and never moves a token.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from opslens.llm.chunks import ChunkEncoder
+from opslens.llm.chunks import WordEncoder
 from opslens.llm.texts import id_and_text, kept_by_worker
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -145,8 +146,8 @@ def pack(
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        as_bytes = lambda ids: np.array(ids, "<u4").tobytes()
-        encoder = kept_by_worker(("ids", hash(sent.value)), lambda: ChunkEncoder(sent.value, as_bytes, share_words=True))
+        as_bytes = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
+        encoder = kept_by_worker(("ids", hash(sent.value)), lambda: WordEncoder(sent.value, as_bytes))
         vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=True)
         enders = np.zeros(max(end_id, *vocabulary.values()) + 1, bool)
         enders[[i for token, i in vocabulary.items() if token.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True

@@ -67,12 +67,12 @@ def test_token_counts_equal_the_library(docs):
 
 
 def test_words_shared_by_chunks_give_the_same_ids():
-    from opslens.llm.chunks import ChunkEncoder
+    from opslens.llm.chunks import WordEncoder
 
     vocabulary = open(WORD_BPE, encoding="utf-8").read()
     texts = [t or "" for _, t in ODD] + ["Kalo, kalo. KALO...\nkalo\tKalo.,. ÄPFEL, Äpfel. İstanbul. <|ENDOFTEXT|>Word. a<|endoftext|>.", "x.y, 3. ,. it's. ΣΑΣ."]
-    encoder = ChunkEncoder(vocabulary, list, most=50, share_words=True)
-    assert encoder.cut
+    encoder = WordEncoder(vocabulary, list, most=50)
+    assert encoder.bare
     for text, chunks in zip(texts, encoder.encode(texts), strict=True):
         assert [i for ids in chunks for i in ids] == tokenizer(WORD_BPE).encode(text, add_special_tokens=False).ids
 
