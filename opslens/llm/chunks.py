@@ -19,6 +19,9 @@ from typing import Any
 PLAIN = " \t\n\r\x0b\x0c"
 _UNCLEAR = re.compile(rf"\0|[^\S{PLAIN}][{PLAIN}]")
 _RUN = re.compile(rf"[{PLAIN}]{{2}}")
+#: What a text must hold to match the first or the second pattern; looking for these signs is much faster.
+_UNCLEAR_SIGNS = ["\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in PLAIN)]
+_RUN_SIGNS = ["  ", " \n", "\n ", "\n\n", "\t", "\r", "\x0b", "\x0c"]
 _CHUNK = re.compile(rf"[{PLAIN}]*[^{PLAIN}]+|[{PLAIN}]+")
 
 
@@ -26,9 +29,9 @@ def split_chunks(text: str) -> list[str]:
     """Cut a text into chunks of white space followed by a word; joined, they give the text."""
     if not text:
         return []
-    if _UNCLEAR.search(text):
+    if any(sign in text for sign in _UNCLEAR_SIGNS) and _UNCLEAR.search(text):
         return [text]
-    if _RUN.search(text):
+    if any(sign in text for sign in _RUN_SIGNS) and _RUN.search(text):
         return _CHUNK.findall(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n").removeprefix("\0").split("\0")
 

@@ -147,10 +147,15 @@ def pack(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         as_bytes = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
-        encoder = kept_by_worker(("ids", hash(sent.value)), lambda: WordEncoder(sent.value, as_bytes))
-        vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=True)
-        enders = np.zeros(max(end_id, *vocabulary.values()) + 1, bool)
-        enders[[i for token, i in vocabulary.items() if token.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
+
+        def start() -> tuple[WordEncoder, np.ndarray]:
+            encoder = WordEncoder(sent.value, as_bytes)
+            vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=True)
+            enders = np.zeros(max(end_id, *vocabulary.values()) + 1, bool)
+            enders[[i for token, i in vocabulary.items() if token.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
+            return encoder, enders
+
+        encoder, enders = kept_by_worker(("ids", hash(sent.value), end_id), start)
         last, first = as_bytes([end_id]), TaskContext.get().partitionId() << 32
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:
