@@ -7,8 +7,6 @@ import json
 import random
 from collections import Counter, defaultdict
 
-import pytest
-
 from opslens.operators import prechecks
 from opslens.plans import risks
 from opslens.session import run_dir
