@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.operators import drills, latency, prechecks, recoveries
+from opslens.operators import drills, latency, plan_captures, prechecks, recoveries, summaries
 from opslens.sources import read_table
 
 
@@ -56,3 +56,20 @@ def drill_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "fault_plans"), _t(spark, data_dir, "session_samples"), _t(spark, data_dir, "table_stats_samples"),
         probes, latency.latency_baseline(probes),
     )
+
+
+def drill_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happened in every drill's window: worst slowdown, waiting sessions, lag and dead rows."""
+    return summaries.drill_reports(
+        *[_t(spark, data_dir, name) for name in ("fault_plans", "probe_latency", "lock_samples", "replica_lag", "table_stats_samples")]
+    )
+
+
+def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every moment at which a query switched to another execution plan."""
+    return plan_captures.plan_changes(_t(spark, data_dir, "explain_captures"))
+
+
+def drill_plan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether execution plans became over half as costly in each drill, and returned to normal afterwards."""
+    return plan_captures.drill_plan_costs(_t(spark, data_dir, "fault_plans"), _t(spark, data_dir, "explain_captures"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opslens.operators import contention, summaries
 from opslens.operators import deadlocks as deadlock_operators
 from opslens.operators import monitoring as mon
 from opslens.sources import read_table
@@ -106,3 +107,17 @@ def slow_active_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def deadlocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that block one another in a circle, and how many others they hold up."""
     return deadlock_operators.deadlocks(read_table(spark, data_dir, "lock_samples"))
+
+
+def table_lock_contention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that sessions wait for, with the worst moment and the application that blocks each one most."""
+    return contention.table_lock_contention(
+        *[_t(spark, data_dir, name) for name in ("lock_samples", "session_samples", "relation_catalog", "namespace_catalog")]
+    )
+
+
+def health_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency, connections, lock waits, oldest transaction, dead rows and replication lag on one timeline."""
+    return summaries.health_timeline(
+        *[_t(spark, data_dir, name) for name in ("probe_latency", "session_samples", "lock_samples", "table_stats_samples", "replica_lag")]
+    )

@@ -48,6 +48,12 @@ def sku_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew.sku_line_totals(_lines(spark, data_dir))
 
 
+def salted_sku_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its order and its product's totals, frequent products spread over all tasks."""
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return skew.lines_with_totals(_lines(spark, data_dir), read_table(spark, data_dir, "tenant_orders"), salts)
+
+
 def colocated_order_gross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders and order lines by order, then total every order without moving a row again."""
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))

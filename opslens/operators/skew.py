@@ -297,6 +297,24 @@ def salted_join(
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
 
 
+def lines_with_totals(lines: DataFrame, orders: DataFrame, salts: int = 16) -> DataFrame:
+    """Every line that has an order, with that order and the totals of its product.
+
+    The totals count all lines of a product.  Orders spread the lines evenly, but products do not,
+    so the lines of frequent products go to ``salts`` tasks each.
+    """
+    hot = [row["sku_id"] for row in heavy_hitter_skus(lines).collect()]  # each holds 5 % of all lines, so 22 at most
+    ordered = lines.select("item_id", "order_id", "sku_id", "qty", "price").join(
+        orders.select("order_id", "tenant_id", "customer_id", "status", "region", "created_at"), "order_id"
+    )
+    totals = sku_line_totals(lines).withColumnsRenamed({"lines": "product_lines", "qty": "product_qty", "gross": "product_gross"})
+    joined = salted_join(ordered, totals, "sku_id", hot, salts, salt_of="item_id")
+    return joined.select(
+        "item_id", "order_id", "sku_id", "qty", "price", "tenant_id", "customer_id", "status", "region", "created_at",
+        "product_lines", "product_qty", "product_gross",
+    )
+
+
 def run_on_twins(query, skewed: DataFrame, balanced: DataFrame, label: str = "variant") -> DataFrame:
     """One query run on two copies of a table, the results stacked with a ``label`` column."""
     return query(skewed).withColumn(label, F.lit("skewed")).unionByName(

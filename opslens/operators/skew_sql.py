@@ -55,3 +55,9 @@ SELECT o.order_id, l.lines, l.gross FROM tenant_orders o
 JOIN (SELECT order_id, count(*) AS lines, CAST(sum(qty * price) AS DECIMAL(38, 2)) AS gross
       FROM order_lines GROUP BY order_id) l ON o.order_id = l.order_id
 """
+
+SALTED_SKU_JOIN_SQL = f"""
+SELECT l.item_id, l.order_id, l.sku_id, l.qty, l.price, o.tenant_id, o.customer_id, o.status, o.region, o.created_at,
+       t.lines AS product_lines, t.qty AS product_qty, t.gross AS product_gross
+FROM order_lines l JOIN tenant_orders o ON o.order_id = l.order_id JOIN ({SKU_LINE_TOTALS_SQL}) t ON t.sku_id = l.sku_id
+"""

@@ -68,6 +68,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "workload_log": _schema(
         ("line_id", T.LongType()), ("log_file", T.StringType()), ("line", T.StringType()),
     ),
+    "explain_captures": _schema(
+        ("capture_id", T.LongType()), ("run_id", T.StringType()), ("sampled_at", _TS),
+        ("query_name", T.StringType()), ("plan", T.StringType()),
+    ),
     "fault_plans": _schema(("plan_id", T.LongType()), ("path", T.StringType()), ("doc", T.StringType())),
 }
 

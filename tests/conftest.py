@@ -15,7 +15,7 @@ from opslens.session import build_session
 TABLES = [
     "tenant_orders", "order_lines", "order_versions", "probe_latency", "session_samples",
     "lock_samples", "table_stats_samples", "replica_lag", "relation_catalog",
-    "namespace_catalog", "workload_log", "fault_plans",
+    "namespace_catalog", "workload_log", "fault_plans", "explain_captures",
 ]
 
 

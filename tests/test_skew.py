@@ -14,13 +14,13 @@ from tests.conftest import assert_same_as_sql
 
 
 @pytest.mark.parametrize(
-    "name", ["bucket_shares", "skew_verdict", "value_shares", "sku_line_totals", "rank_partition_keys", "colocated_order_gross"]
+    "name", ["bucket_shares", "skew_verdict", "value_shares", "sku_line_totals", "rank_partition_keys", "colocated_order_gross", "salted_sku_join"]
 )
 def test_skew_matches_sql(spark, small_dir, name):
     assert_same_as_sql(getattr(jobs, name)(spark, small_dir), small_dir, getattr(skew_sql, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", ["bucket_shares", "skew_verdict", "sku_line_totals", "colocated_order_gross"])
+@pytest.mark.parametrize("name", ["bucket_shares", "skew_verdict", "sku_line_totals", "colocated_order_gross", "salted_sku_join"])
 def test_skew_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same_as_sql(getattr(jobs, name)(spark, odd), odd, getattr(skew_sql, f"{name.upper()}_SQL"))
