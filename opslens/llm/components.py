@@ -11,16 +11,19 @@ from opslens.llm.texts import stored
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of ``links`` (``src``, ``dst``, longs): one root per component.
 
-    Each round lets every node point to its smallest neighbour and merges them; links inside a
-    merged node vanish, so the table shrinks until none is left.  The pointers of all rounds are
-    then followed from the last to the first.  Each round is written to the shared folder.
+    Each round ranks the nodes at random, lets every node point to the first among itself and its
+    neighbours, and merges them; links inside a merged node vanish, so the table shrinks until none
+    is left.  A new ranking for each round leaves at most about three quarters of the nodes on
+    average whatever the links, so a long path takes few rounds too.  The pointers of all rounds
+    are then followed from the last to the first.  Each round is written to the shared folder.
     """
     edges = stored(links.where("src != dst").select("src", "dst").distinct(), "links")
     rounds: list[DataFrame] = []
     while not edges.isEmpty():
         both = edges.union(edges.select(F.col("dst"), F.col("src")))
-        parents = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("parent"))
-        parents = stored(parents.select("node", F.least("node", "parent").alias("parent")), "parents")
+        rank = lambda name: F.struct(F.xxhash64(name, F.lit(len(rounds))).alias("rank"), F.col(name).alias("node"))
+        parents = both.groupBy(F.col("src").alias("node")).agg(F.min(rank("dst")).alias("first"))
+        parents = stored(parents.select("node", F.least("first", rank("node"))["node"].alias("parent")), "parents")
         rounds.append(parents)
         up = lambda name: parents.select(F.col("node").alias(name), F.col("parent").alias(f"{name}_up"))
         merged = edges.join(up("src"), "src").join(up("dst"), "dst").where("src_up != dst_up")

@@ -27,6 +27,12 @@ BORDER = np.uint64(0x6A09E667F3BCC909)
 PAIR = np.uint64(0x9FB21C651E98DF25)
 #: Tokens that a task counts at a time.
 BLOCK = 1 << 22
+#: Bytes of training text for each part of a model, which one task merges.
+PART_BYTES = 1 << 29
+#: Stored counts have 32 bits; pairs that reach this one are also kept apart with 64.
+LARGE = 0xFFFFFFFF
+#: Files that a worker keeps open.
+OPEN_FILES = 10_000
 #: What is known of a word: its count, different words before and after it, and how many of the
 #: pairs that it begins occur once to four times.
 WORD = np.dtype([(name, "<i8") for name in ("count", "before", "after", "once", "twice", "thrice", "four")])
@@ -148,7 +154,10 @@ def merge_pairs(table: pa.Table, folder: str, parts: int) -> pa.Table:
     keys, firsts, counts = keys[order[starts]], firsts[order[starts]], np.add.reduceat(counts[order].astype(np.int64), starts)
     name = f"{folder}/pairs-{table['part'][0].as_py()}"
     write_array(f"{name}.keys", keys)
-    write_array(f"{name}.counts", np.minimum(counts, 0xFFFFFFFF).astype(np.uint32))
+    write_array(f"{name}.counts", np.minimum(counts, LARGE).astype(np.uint32))
+    if (large := counts >= LARGE).any():
+        write_array(f"{folder}/large-{table['part'][0].as_py()}.keys", keys[large])
+        write_array(f"{folder}/large-{table['part'][0].as_py()}.counts", counts[large])
     begun, ended = np.zeros(len(keys), WORD), np.zeros(len(keys), WORD)
     begun["after"] = 1
     for k, column in enumerate(("once", "twice", "thrice", "four"), 1):
@@ -177,10 +186,12 @@ def merge_words(table: pa.Table, folder: str) -> pa.Table:
 def train(texts: DataFrame) -> Model:
     """Count the ``text`` column of ``texts`` and store the model in the shared folder.
 
-    It has as many parts as the session has shuffle partitions.
+    It has as many parts as the session has shuffle partitions, or more if that leaves over
+    ``PART_BYTES`` of text to each.
     """
     spark = texts.sparkSession
-    parts, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), run_dir(spark, "word-pairs")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
+    parts, folder = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES)), run_dir(spark, "word-pairs")
     by_word = count_pairs(texts, parts).groupBy("part").applyInArrow(lambda table: merge_pairs(table, folder, parts), PACKED)
     totals = by_word.groupBy("part").applyInArrow(
         lambda table: merge_words(table, folder), ", ".join(f"{name} long" for name in Totals._fields)
@@ -211,6 +222,8 @@ class Scorer:
 
     def _file(self, name: str, dtype: np.dtype) -> np.ndarray:
         if name not in self.files:
+            if len(self.files) >= OPEN_FILES:
+                self.files.clear()
             try:
                 self.files[name] = map_array(f"{self.model.folder}/{name}", dtype)
             except FileNotFoundError:  # no word of the training texts falls into this range
@@ -220,16 +233,23 @@ class Scorer:
     def find(self, kind: str, column: str, dtype: np.dtype, keys: np.ndarray) -> np.ndarray:
         """What the model has for sorted keys; zeros where it lacks one."""
         out = np.zeros(len(keys), dtype)
-        ends = [0, *np.searchsorted(keys, self.limits).tolist(), len(keys)]
-        for part in range(self.model.parts):
+        ends = np.concatenate(([0], np.searchsorted(keys, self.limits), [len(keys)]))
+        for part in np.flatnonzero(np.diff(ends)).tolist():
             asked = keys[ends[part] : ends[part + 1]]
-            if not len(asked) or not len(known := self._file(f"{kind}-{part}.keys", np.dtype("<u8"))):
+            if not len(known := self._file(f"{kind}-{part}.keys", np.dtype("<u8"))):
                 continue
             at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
             hit = known[at] == asked
             out[ends[part] : ends[part + 1]][hit] = self._file(f"{kind}-{part}.{column}", dtype)[at[hit]]
         return out
 
+    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
+        """How often sorted pairs occur in training."""
+        counts = self.find("pairs", "counts", np.dtype("<u4"), pairs).astype(np.int64)
+        if (large := counts == LARGE).any():
+            counts[large] = self.find("large", "counts", np.dtype("<i8"), pairs[large])
+        return counts
+
     def score(self, texts: list[str]) -> list[tuple[int, int, float, float]]:
         """Tokens, known tokens, log10 probability by counts alone and by the model, for each text."""
         if not texts:
@@ -241,7 +261,7 @@ class Scorer:
         first = np.concatenate((second[-1:], second[:-1]))  # the last token is a border, as is the one before each text
         known = self.find("words", "values", WORD, words)
         pairs, pair = np.unique(words[first] * PAIR + seconds, return_inverse=True)
-        together = self.find("pairs", "counts", np.dtype("<u4"), pairs).astype(np.int64)
+        together = self.pair_counts(pairs)
 
         plain = np.log10((known["count"] + 0.5) / (t.tokens + 0.5 * (t.words + 1)))
         before, after = known["before"], known["after"] - known["once"] - known["twice"]
@@ -264,7 +284,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     ``train_tokens`` all of training.  ``base_score`` is the log10 probability of the text from
     single word counts with 0.5 added, ``score`` that of the model.  Null and empty texts have
     one token, their end; where ``held_out`` is null a document is learned from; repeated rows
-    count and are scored each; a null id stays null.  Without training texts both scores are 0.
+    count and are scored each; a null id stays null.  Without training texts both scores are 0,
+    and an empty table gives an empty result.
     """
     held = docs.select(F.coalesce(held_out, F.lit(False)).alias("held_out"), F.struct("*").alias("row"))
     rows = held.select(

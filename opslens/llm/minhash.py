@@ -20,6 +20,8 @@ BIN_BITS = 8
 BINS = 1 << BIN_BITS
 KEPT_BITS = 4
 PER_LONG = 64 // KEPT_BITS
+#: Ranges of ids within which documents are put in order.
+MOST_RANGES = 20_000
 #: Bins that an empty one asks before it looks at all filled ones.
 PROBES = 8
 
@@ -100,22 +102,35 @@ def as_hex(code: Column) -> Column:
     return F.array_join(F.transform(code, lambda v: F.lpad(F.lower(F.hex(v)), 16, "0")), "")
 
 
+def _range_of(value: Column, borders: list[int]) -> Column:
+    """How many of the sorted ``borders`` a value exceeds, by binary search."""
+    if not borders:
+        return F.lit(0)
+    listed = F.split(F.lit(",".join(map(str, borders))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(borders).bit_length()))])
+    beyond = lambda at, step: F.coalesce(F.get(listed, at + step - 1) < value, F.lit(False))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(beyond(at, step), at + step).otherwise(at))
+
+
 def with_next(texts: DataFrame, derived: dict[str, Column], group_rows: int = 4000) -> DataFrame:
     """Adds ``derived`` columns, and ``next_<column>`` for them and ``text`` from the next document.
 
     That is the one with the next higher ``doc_id``, or the first after the last.  Ids are cut
     into ranges of about ``group_rows`` documents that are ordered apart from each other; the
-    first document of each range is also sent to the range before it.  Documents without an id
-    follow one another.
+    first document of each range is also sent to the range before it.  Borders are quantiles of
+    the ids, so ranges are alike however the ids are spread.  Documents without an id are dealt
+    by their text into as many groups as they need, and follow one another there.
     """
-    low, high, rows = texts.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    low, high, width = low or 0, high or 0, max(1, (high - low + 1) * group_rows // rows) if rows else 1
-    ranged = texts.withColumn("range", F.expr(f"(doc_id - {low}) div {width}"))
+    rows, unnamed = texts.agg(F.count("doc_id"), F.count_if(F.col("doc_id").isNull())).first()
+    ranges, borders = min(rows // group_rows, MOST_RANGES), []
+    if ranges > 1:
+        shares = [k / ranges for k in range(1, ranges)]
+        borders = sorted(set(texts.agg(F.percentile_approx("doc_id", shares, 10 * MOST_RANGES)).first()[0]))
+    group = -1 - F.pmod(F.xxhash64("text"), F.lit(max(1, unnamed // group_rows))).cast("int")
+    ranged = texts.withColumn("range", F.when(F.col("doc_id").isNull(), group).otherwise(_range_of(F.col("doc_id"), borders)))
     firsts = ranged.where("doc_id is not null").groupBy("range").agg(F.min("doc_id").alias("first_id"))
-    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.lit((high - low) // width))
-    firsts = firsts.select("first_id", before.alias("range"))
-    if rows // group_rows < 500_000:  # at most one row of 16 bytes a range
-        firsts = F.broadcast(firsts)
+    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.max("range").over(Window.partitionBy()))
+    firsts = F.broadcast(firsts.select("first_id", before.alias("range")))  # at most MOST_RANGES rows
     copies = texts.join(firsts, F.col("doc_id") == F.col("first_id")).drop("first_id")
     both = ranged.withColumn("copied", F.lit(False)).unionByName(copies.withColumn("copied", F.lit(True)))
     order = Window.partitionBy("range").orderBy("copied", "doc_id", "text")

@@ -8,12 +8,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from opslens.llm import (
-    bpe, fertility, html_layout, kneser_ney, line_chunks, minhash, packing, simhash, token_counts, url_filter,
+    bpe, components, fertility, html_layout, kneser_ney, line_chunks, minhash, packing, simhash, token_counts, url_filter,
 )
 
 DOCS = "doc_id long, text string, lang string, row string, code string"
@@ -184,6 +185,30 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_a_long_path_takes_few_rounds(spark, monkeypatch):
+    labels, store = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df, label: labels.append(label) or store(df, label))
+    links = [(k, k + 1) for k in range(1000)] + [(2000, 2001), (2002, 2001), (3000, 3000)]
+    found = defaultdict(set)
+    for row in components.components(spark.createDataFrame(links, "src long, dst long")).collect():
+        found[row["root"]].add(row["node"])
+    assert sorted(map(sorted, found.values())) == [list(range(1001)), [2000, 2001, 2002]]
+    assert labels.count("parents") < 25
+
+
+def test_the_next_document_is_found_however_ids_are_spread(spark):
+    ids = [*range(300), *range(10**9, 10**9 + 50), 2**62, -(2**62), 7, 7]
+    df = spark.createDataFrame([(i, f"t{k}") for k, i in enumerate(ids)] + [(None, f"n{k}") for k in range(40)], "doc_id long, text string")
+    ranges = df.where("doc_id is not null").select(minhash._range_of(F.col("doc_id"), [-5, 10, 299, 10**9]).alias("r")).groupBy("r").count()
+    assert dict(map(tuple, ranges.collect())) == {0: 1, 1: 13, 2: 289, 3: 1, 4: 50}
+    ordered = sorted((i, f"t{k}") for k, i in enumerate(ids))
+    want = {text: ordered[(k + 1) % len(ordered)][1] for k, (_, text) in enumerate(ordered)}
+    for group_rows in (5, 4000):
+        got = minhash.with_next(df, {}, group_rows).collect()
+        assert len(got) == len(ids) + 40
+        assert {r["text"]: r["next_text"] for r in got if r["doc_id"] is not None} == want
+
+
 def test_fingerprint_likeness_follows_shared_shingles(spark):
     made = [(i, words(i, 800)) for i in range(12)] + [(12, ""), (13, None)]
     df = spark.createDataFrame([(i, t, "en", "r", "c") for i, t in made], DOCS)
@@ -306,6 +331,14 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     assert all(one(w) < 0 for w in seen)
 
 
+def test_pairs_beyond_32_bits_keep_their_counts(tmp_path):
+    keys, firsts = np.array([5, 9], np.uint64), np.array([1, 2], np.uint64)
+    packed = [kneser_ney.pack(keys, firsts, np.array([3_000_000_000, 7], np.uint32))] * 2
+    kneser_ney.merge_pairs(pa.table({"part": pa.array([0, 0], pa.int32()), "packed": packed}), str(tmp_path), 1)
+    scorer = kneser_ney.Scorer(kneser_ney.Model(str(tmp_path), 1, kneser_ney.Totals()))
+    assert scorer.pair_counts(np.array([4, 5, 9], np.uint64)).tolist() == [0, 6_000_000_000, 14]
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (
