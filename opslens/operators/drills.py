@@ -355,31 +355,54 @@ def recovery_from_ticks(ticks: DataFrame, stats: DataFrame, sessions: DataFrame,
 # --- success rules -------------------------------------------------------------
 
 # Metric names of plan conditions and the measurement each one reads.
-CONDITION_METRICS = {"dead rows": "dead_rows", "dead tuples": "dead_rows", "p95 latency": "p95_ms", "latency p95": "p95_ms"}
+CONDITION_METRICS = {
+    "dead rows": "dead_rows", "dead tuples": "dead_rows", "dead row count": "dead_rows", "dead tuple count": "dead_rows",
+    "p95 latency": "p95_ms", "latency p95": "p95_ms",
+}
 _WITHIN = r"^\s*([A-Za-z_][\w.\-]*(?:\s+[\w.\-]+)*?)\s+within\s+(\d+(?:\.\d+)?)\s*%\s*$"
 
 
-def window_measurements(plans: DataFrame, stats: DataFrame, probes: DataFrame) -> DataFrame:
-    """Per plan window: peak and final worst dead rows, and the p95 latency of its probes."""
-    from opslens.operators.monitoring import latest_per_key
+def window_measurements(plans: DataFrame, stats: DataFrame, probes: DataFrame, settle: dt.timedelta) -> DataFrame:
+    """Per plan: worst dead rows and p95 latency in its window, and in the time ``settle`` after it.
 
-    inside = in_windows(stats, plans)
-    peak = inside.groupBy("plan_id").agg(F.max("n_dead_tup").cast("double").alias("peak_dead_rows"))
-    final = latest_per_key(inside.drop("window_start", "window_end"), ["plan_id", "node_name", "schemaname", "relname"])
-    final = final.groupBy("plan_id").agg(F.max("n_dead_tup").cast("double").alias("end_dead_rows"))
-    p = in_windows(distinct_probes(probes).select("probe_id", "sampled_at", "latency_ms"), plans)
-    p95 = p.groupBy("plan_id").agg(F.percentile("latency_ms", 0.95).alias("p95_ms"))
-    return peak.join(final, "plan_id", "full").join(p95, "plan_id", "full")
+    Dead rows after the window are those of each table's last sample, or of the next snapshot if
+    that comes later.  Drills that share a window are measured once, and their windows meet one
+    row per moment instead of one per table.
+    """
+    from opslens.operators.monitoring import latest_per_key
+    from opslens.operators.recoveries import next_join
+
+    window = ["window_start", "window_end"]
+    drills = plan_windows(plans).where("window_start is not null").select("plan_id", *window)
+    settled = F.timestamp_micros(F.unix_micros("window_end") + F.lit(settle // dt.timedelta(microseconds=1)))
+    drills = drills.withColumn("settled", settled)
+    after = drills.select(F.col("window_end").alias("window_start"), F.col("settled").alias("window_end")).distinct()
+    during = drills.select(*window).distinct()
+
+    moments = stats.groupBy("sampled_at").agg(F.max("n_dead_tup").cast("double").alias("dead"))
+    peaks = attach_to_windows(moments, during).groupBy(*window).agg(F.max("dead").alias("peak_dead_rows"))
+    tables = stats.select("sampled_at", "node_name", "schemaname", "relname", "n_dead_tup")
+    last = latest_per_key(attach_to_windows(tables, after), [*window, "node_name", "schemaname", "relname"])
+    last = last.groupBy(*window).agg(F.max("n_dead_tup").cast("double").alias("end_dead_rows"))
+    timed = distinct_probes(probes).select("sampled_at", "latency_ms")
+    p95 = attach_to_windows(timed, during.union(after).distinct()).groupBy(*window).agg(F.percentile("latency_ms", 0.95).alias("p95_ms"))
+
+    ended = last.join(p95.withColumnRenamed("p95_ms", "end_p95_ms"), window, "full")
+    ended = ended.withColumnsRenamed({"window_end": "settled", "window_start": "window_end"})
+    found = drills.join(peaks, window, "left").join(p95, window, "left").join(ended, ["window_end", "settled"], "left")
+    return next_join(found, moments, "window_end", "sampled_at", ["dead"]).select(
+        "plan_id", "peak_dead_rows", F.coalesce("end_dead_rows", "dead").alias("end_dead_rows"), "p95_ms", "end_p95_ms"
+    )
 
 
 def evaluate_success_rules(
-    plans: DataFrame, stats: DataFrame, probes: DataFrame, calm_until=None
+    plans: DataFrame, stats: DataFrame, probes: DataFrame, calm_until=None, settle: dt.timedelta = dt.timedelta(hours=1)
 ) -> DataFrame:
     """Each success and back-to-normal condition of each plan, measured and judged.
 
     Success conditions (verification.success_conditions) are judged on the peak of
-    the drill window, back-to-normal conditions (rollback.success_conditions) on the
-    last samples in it.  A threshold written with a sign and '%' (``> +50%``) or
+    the drill window, back-to-normal conditions (rollback.success_conditions) on what
+    follows it, when the fault is rolled back: the last samples within ``settle`` after its end.  A threshold written with a sign and '%' (``> +50%``) or
     ``within N%`` is relative to the baseline measured in the calm period before
     ``calm_until``.  Unknown metrics or missing measurements give passed NULL.
     """
@@ -411,12 +434,11 @@ def evaluate_success_rules(
     )
     calm_stats = stats.filter(F.col("sampled_at") < until).agg(F.max("n_dead_tup").cast("double")).scalar()
     calm_p95 = distinct_probes(probes).filter(F.col("sampled_at") < until).agg(F.percentile("latency_ms", 0.95)).scalar()
-    m = window_measurements(plans, stats, probes)
-    joined = rules.join(m, "plan_id", "left")
+    joined = rules.join(window_measurements(plans, stats, probes, settle), "plan_id", "left")
+    in_drill = F.col("kind") == "success"
     measured = (
-        F.when(F.col("metric") == "dead_rows",
-               F.when(F.col("kind") == "success", F.col("peak_dead_rows")).otherwise(F.col("end_dead_rows")))
-        .when(F.col("metric") == "p95_ms", F.col("p95_ms"))
+        F.when(F.col("metric") == "dead_rows", F.when(in_drill, F.col("peak_dead_rows")).otherwise(F.col("end_dead_rows")))
+        .when(F.col("metric") == "p95_ms", F.when(in_drill, F.col("p95_ms")).otherwise(F.col("end_p95_ms")))
     )
     baseline = F.when(F.col("metric") == "dead_rows", calm_stats).when(F.col("metric") == "p95_ms", calm_p95)
     limit = F.when(

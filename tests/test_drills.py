@@ -110,7 +110,7 @@ def test_success_rules_on_made_up_plan(spark):
     plan = json.dumps({
         "environment": {"window": "2026-03-05T00:00:00+00:00/2026-03-05T01:00:00+00:00"},
         "verification": {"success_conditions": ["dead rows > 400000", "p95 latency > +50%", "cost within 20%"]},
-        "rollback": {"success_conditions": ["Dead Rows < 2000"]},
+        "rollback": {"success_conditions": ["Dead Tuple  Count < 2000", "latency p95 within 20%"]},
     })
     plans = spark.createDataFrame([(1, "p", plan)], "plan_id long, path string, doc string")
     t = dt.datetime(2026, 3, 5, tzinfo=UTC)
@@ -120,16 +120,20 @@ def test_success_rules_on_made_up_plan(spark):
         return (ts, "n1", "public", rel, 10, dead, 0, 0, 0, 0, None, None)
 
     stats = spark.createDataFrame(
-        [stat(calm, "a", 100), stat(t, "a", 500000), stat(t + dt.timedelta(minutes=30), "a", 1500),
-         stat(t + dt.timedelta(minutes=30), "b", 10)],
+        [stat(calm, "a", 100), stat(t, "a", 500000), stat(t + dt.timedelta(minutes=59), "a", 90000), stat(t + dt.timedelta(minutes=60), "a", 80000),
+         stat(t + dt.timedelta(minutes=90), "a", 1500), stat(t + dt.timedelta(minutes=90), "b", 10), stat(t + dt.timedelta(minutes=120), "a", 70000)],
         SCHEMAS["table_stats_samples"],
     )
     probes = spark.createDataFrame(
-        [(1, "r", calm, 1, "q", 100, calm), (2, "r", t, 1, "q", 400, t), (3, "r", t, 1, "q", 400, t)],
+        [(1, "r", calm, 1, "q", 100, calm), (2, "r", t, 1, "q", 400, t), (3, "r", t, 1, "q", 400, t),
+         (4, "r", t + dt.timedelta(minutes=70), 1, "q", 110, t)],
         SCHEMAS["probe_latency"],
     )
     got = {r.rule: (r.kind, r.measured, r.passed) for r in drills.evaluate_success_rules(plans, stats, probes).collect()}
     assert got["dead rows > 400000"] == ("success", 500000.0, True)
     assert got["p95 latency > +50%"] == ("success", 400.0, True)
     assert got["cost within 20%"][2] is None
-    assert got["Dead Rows < 2000"] == ("back_to_normal", 1500.0, True)
+    assert got["Dead Tuple  Count < 2000"] == ("back_to_normal", 1500.0, True)
+    assert got["latency p95 within 20%"] == ("back_to_normal", 110.0, True)
+    soon = drills.evaluate_success_rules(plans, stats.where("n_dead_tup not in (80000, 1500)"), probes, settle=dt.timedelta(minutes=5))
+    assert {r.rule: r.measured for r in soon.collect()}["Dead Tuple  Count < 2000"] == 10.0
