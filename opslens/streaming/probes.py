@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.functions import seconds_between
 from opslens.operators import drills
 from opslens.operators.latency import latency_baseline, spans_of, tag_probes
 from opslens.streaming.sink import BatchLog, ClosingTable, run_available
@@ -49,6 +50,35 @@ def probe_metrics_per_interval(spark: SparkSession, probes: DataFrame, base: str
     return table.read(spark)
 
 
+class LateRows:
+    """Keeps rows aside that arrive after the stream has moved on, which its aggregates no longer count.
+
+    A row is late if its time lies over ``lateness`` before the latest one of all earlier batches.
+    ``<base>/late/batch=n`` holds the late rows of a batch, ``<base>/latest/batch=n`` how far the
+    stream had come after it, so a batch that is run again finds the same rows.
+    """
+
+    def __init__(self, base: str, lateness: str, ts: str = "sampled_at"):
+        self.late, self.latest, self.lateness, self.ts = BatchLog(f"{base}/late"), BatchLog(f"{base}/latest"), lateness, ts
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        known = self.latest.batch(batch.sparkSession, batch_id - 1).first()["latest"] if batch_id else None
+        batch = batch.persist()
+        try:
+            limit = F.lit(known).cast("timestamp") - F.expr(f"interval {self.lateness}")
+            self.late.write(batch.where(F.col(self.ts) < limit).withColumn("behind_s", seconds_between(F.col(self.ts), F.lit(known))), batch_id)
+            self.latest.write(batch.agg(F.greatest(F.max(self.ts), F.lit(known).cast("timestamp")).alias("latest")), batch_id)
+        finally:
+            batch.unpersist()
+
+
+def late_probes(spark: SparkSession, probes: DataFrame, base: str, lateness: str = LATENESS) -> DataFrame:
+    """Write probes that arrive too late for the interval metrics to a table; returns it with ``behind_s`` and their ``batch``."""
+    rows = LateRows(base, lateness)
+    run_available(dedup_stream(probes, ts="received_at"), f"{base}/checkpoint", "append", for_each_batch=rows)
+    return rows.late.read(spark)
+
+
 def latency_slowdown_stream(spark: SparkSession, probes: DataFrame, table: DataFrame, base: str) -> DataFrame:
     """Tag arriving probes against baselines computed once from the table (stream-static join)."""
     baseline = latency_baseline(table)

@@ -10,9 +10,10 @@ from opslens.jobs import latency as batch_jobs
 from opslens.jobs import streams as jobs
 from opslens.operators import drills, latency
 from opslens.session import run_dir
-from opslens.sources import read_table, stream_table
+from opslens.sources import SCHEMAS, read_table, stream_table
 from opslens.streaming import feeds, probes, streams_sql
 from tests.conftest import assert_same_as_sql, normalized
+from tests.test_live_drills import at
 
 NAMES = [
     "dedup_probes_stream", "probe_metrics_per_interval", "latency_slowdown_stream", "incident_spans_stream",
@@ -76,6 +77,21 @@ def test_closed_intervals_are_written_once_over_several_batches(spark, small_dir
     assert_same_as_sql(result, small_dir, streams_sql.PROBE_METRICS_PER_INTERVAL_SQL)
 
 
+def test_late_probes_are_kept_aside(spark):
+    """Made-up probes in three files, by id and minute; the stream is restarted for each file."""
+    folder, base = run_dir(spark, "late-probes"), run_dir(spark, "late-test")
+    files = [
+        ([(1, 0), (2, 60), (3, 5)], {}),  # nothing is late in the first batch
+        ([(4, 49), (5, 50), (6, 90), (4, 49)], {4: 660.0}),  # ten minutes behind is still in time, and repeats count once
+        ([(7, 70), (8, None), (9, 95)], {4: 660.0, 7: 1200.0}),
+    ]
+    for rows, late in files:
+        probes_ = [(i, "r", None if m is None else at(m), 1, "q", 5, at(100)) for i, m in rows]
+        spark.createDataFrame(probes_, SCHEMAS["probe_latency"]).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(SCHEMAS["probe_latency"]).parquet(folder)
+        assert {r["probe_id"]: r["behind_s"] for r in probes.late_probes(spark, stream, base, "10 minutes").collect()} == late
+
+
 def test_change_rates_and_lag_signals_over_several_batches(spark, small_dir):
     feed, stream = in_arrival_order(spark, small_dir, "order_versions", "received_at", 3)
     lag_feed, lag_stream = in_arrival_order(spark, small_dir, "replica_lag", "sampled_at", 3)
