@@ -55,15 +55,17 @@ def deadlocks(locks: DataFrame) -> DataFrame:
     its own: it holds no more locks than the server's lock table has room for.
     """
     thing = F.xxhash64("locktype", F.coalesce(F.col("relation").cast("string"), F.lit("none"))).alias("object")
-    rows = locks.select("sampled_at", "pid", thing, "granted").distinct()
-    both = rows.groupBy("sampled_at", "pid").agg(F.count_distinct("granted").alias("sides")).where("sides = 2")
-    suspect = both.groupBy("sampled_at").count().where("count > 1").select("sampled_at")
+    moment = F.unix_micros("sampled_at").alias("moment")  # as a number, for pandas knows some local times twice
+    rows = locks.select(moment, "pid", thing, "granted").distinct()
+    both = rows.groupBy("moment", "pid").agg(F.count_distinct("granted").alias("sides")).where("sides = 2")
+    suspect = both.groupBy("moment").count().where("count > 1").select("moment")
 
     def find(snapshot: pd.DataFrame) -> pd.DataFrame:
-        at = snapshot["sampled_at"].iloc[0]
+        at = snapshot["moment"].iloc[0]
         rows = [(at, pids[0], pids, len(pids), held_up) for pids, held_up in circles(snapshot)]
-        return pd.DataFrame(rows, columns=["sampled_at", "first_pid", "pids", "sessions", "held_up"])
+        return pd.DataFrame(rows, columns=["moment", "first_pid", "pids", "sessions", "held_up"])
 
-    return rows.join(suspect, "sampled_at").groupBy("sampled_at").applyInPandas(
-        find, "sampled_at timestamp, first_pid bigint, pids array<bigint>, sessions bigint, held_up bigint"
+    found = rows.join(suspect, "moment").groupBy("moment").applyInPandas(
+        find, "moment bigint, first_pid bigint, pids array<bigint>, sessions bigint, held_up bigint"
     )
+    return found.select(F.timestamp_micros("moment").alias("sampled_at"), "first_pid", "pids", "sessions", "held_up")

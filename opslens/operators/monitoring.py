@@ -314,9 +314,12 @@ def root_blockers(locks: DataFrame) -> DataFrame:
 
     Edges waiter -> blocker come from the strict wait chain.  Simple paths into each
     root are grown one edge per round by a join on (snapshot, pid), all snapshots in
-    parallel; paths that reach the same pid over the same set of pids are merged, as
-    they extend alike.  The loop ends when no path grows (at most the longest chain).
+    parallel.  Paths of one round that reach the same pid are merged, as they extend alike;
+    only in snapshots with a deadlock, where a walk could go round for ever, must they also
+    have come over the same pids.  The loop ends when no path grows (at most the longest chain).
     """
+    from opslens.operators.deadlocks import deadlocks
+
     # Every round joins against the edges, so they are built once and kept in the
     # shared folder rather than re-derived from the lock samples each round.
     edges = (
@@ -324,11 +327,13 @@ def root_blockers(locks: DataFrame) -> DataFrame:
         .select("sampled_at", F.col("waiting_pid").alias("w"), F.col("blocking_pid").alias("b"))
         .distinct()
     )
-    edges = materialize(edges)
+    circular = deadlocks(locks).select("sampled_at", F.lit(True).alias("circular")).distinct()
+    edges = materialize(edges.join(circular, "sampled_at", "left").withColumn("circular", F.coalesce("circular", F.lit(False))))
     has_out = edges.select("sampled_at", F.col("w").alias("root")).distinct()
     roots = edges.select("sampled_at", F.col("b").alias("root")).distinct().join(has_out, ["sampled_at", "root"], "left_anti")
     paths = roots.join(edges.withColumnRenamed("b", "root"), ["sampled_at", "root"]).select(
-        "sampled_at", "root", F.col("w").alias("head"), F.array("root", "w").alias("seen"), F.lit(1).alias("depth")
+        "sampled_at", "root", F.col("w").alias("head"), F.when(F.col("circular"), F.array("root", "w")).otherwise(F.array().cast("array<bigint>")).alias("seen"),
+        F.lit(1).alias("depth"),
     )
     paths = materialize(paths)
     found = paths
@@ -339,7 +344,8 @@ def root_blockers(locks: DataFrame) -> DataFrame:
             .filter(~F.array_contains("seen", F.col("w")))
             .select(
                 "sampled_at", "root", F.col("w").alias("head"),
-                F.concat("seen", F.array("w")).alias("seen"), (F.col("depth") + 1).alias("depth"),
+                F.when(F.col("circular"), F.concat("seen", F.array("w"))).otherwise(F.col("seen")).alias("seen"),
+                (F.col("depth") + 1).alias("depth"),
             )
             .withColumn("_set", F.array_sort("seen"))
             .dropDuplicates(["sampled_at", "root", "head", "_set"])

@@ -88,3 +88,11 @@ def test_root_blockers_with_cycle_and_chain(spark):
     locks = spark.createDataFrame(rows, SCHEMAS["lock_samples"])
     got = {(r.root_pid): (r.blocked_sessions, r.depth) for r in monitoring.root_blockers(locks).collect()}
     assert got == {1: (5, 3)}
+
+
+def test_root_blockers_of_a_dense_snapshot(spark):
+    """Made-up locks of 25 sessions, each waiting for all before it: more paths than could ever be listed."""
+    t = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
+    rows = [(t, pid, "relation", relation, "ExclusiveLock", pid == relation) for relation in range(25) for pid in range(relation, 25)]
+    got = monitoring.root_blockers(spark.createDataFrame(rows, SCHEMAS["lock_samples"])).collect()
+    assert [(r.root_pid, r.blocked_sessions, r.depth) for r in got] == [(0, 24, 24)]
