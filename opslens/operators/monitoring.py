@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from opslens.functions import dead_pct, dead_ratio, minute_of, seconds_between
 from opslens.operators.asof import asof_join
-from opslens.session import materialize
+from opslens.operators.blocking import roots
 
 UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2026, 3, 16, tzinfo=UTC)
@@ -312,53 +312,10 @@ def wait_chain(locks: DataFrame, strict: bool = True) -> DataFrame:
 def root_blockers(locks: DataFrame) -> DataFrame:
     """Roots of the blocking trees per snapshot with the sessions they hold up and the chain depth.
 
-    Edges waiter -> blocker come from the strict wait chain.  Simple paths into each
-    root are grown one edge per round by a join on (snapshot, pid), all snapshots in
-    parallel.  Paths of one round that reach the same pid are merged, as they extend alike;
-    only in snapshots with a deadlock, where a walk could go round for ever, must they also
-    have come over the same pids.  The loop ends when no path grows (at most the longest chain).
+    Each snapshot is looked at on its own: it holds no more locks than the server's lock table has room for.
     """
-    from opslens.operators.deadlocks import deadlocks
-
-    # Every round joins against the edges, so they are built once and kept in the
-    # shared folder rather than re-derived from the lock samples each round.
-    edges = (
-        wait_chain(locks, strict=True)
-        .select("sampled_at", F.col("waiting_pid").alias("w"), F.col("blocking_pid").alias("b"))
-        .distinct()
-    )
-    circular = deadlocks(locks).select("sampled_at", F.lit(True).alias("circular")).distinct()
-    edges = materialize(edges.join(circular, "sampled_at", "left").withColumn("circular", F.coalesce("circular", F.lit(False))))
-    has_out = edges.select("sampled_at", F.col("w").alias("root")).distinct()
-    roots = edges.select("sampled_at", F.col("b").alias("root")).distinct().join(has_out, ["sampled_at", "root"], "left_anti")
-    paths = roots.join(edges.withColumnRenamed("b", "root"), ["sampled_at", "root"]).select(
-        "sampled_at", "root", F.col("w").alias("head"), F.when(F.col("circular"), F.array("root", "w")).otherwise(F.array().cast("array<bigint>")).alias("seen"),
-        F.lit(1).alias("depth"),
-    )
-    paths = materialize(paths)
-    found = paths
-    frontier = paths
-    while True:
-        grown = (
-            frontier.join(edges.withColumnRenamed("b", "head"), ["sampled_at", "head"])
-            .filter(~F.array_contains("seen", F.col("w")))
-            .select(
-                "sampled_at", "root", F.col("w").alias("head"),
-                F.when(F.col("circular"), F.concat("seen", F.array("w"))).otherwise(F.col("seen")).alias("seen"),
-                (F.col("depth") + 1).alias("depth"),
-            )
-            .withColumn("_set", F.array_sort("seen"))
-            .dropDuplicates(["sampled_at", "root", "head", "_set"])
-            .drop("_set")
-        )
-        # Each round is materialised once: the loop test, the next round and the
-        # final union all read it, and the lineage stays one round long.
-        grown = materialize(grown)
-        if grown.isEmpty():
-            break
-        found = found.unionByName(grown)
-        frontier = grown
-    return found.groupBy("sampled_at", "root").agg(
-        F.count_distinct("head").alias("blocked_sessions"), F.max("depth").cast("int").alias("depth")
-    ).withColumnRenamed("root", "root_pid")
-
+    thing = F.xxhash64("locktype", F.coalesce(F.col("relation").cast("string"), F.lit("none"))).alias("object")
+    rows = locks.select("sampled_at", "pid", thing, "granted").dropna()
+    snapshots = rows.groupBy("sampled_at").agg(F.collect_set(F.struct("pid", "object", "granted")).alias("locks"))
+    found = F.udf(roots, "array<struct<root_pid: bigint, blocked_sessions: bigint, depth: int>>")
+    return snapshots.select("sampled_at", F.inline(found("locks.pid", "locks.object", "locks.granted")))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
 
 from opslens.jobs import monitoring as jobs
-from opslens.operators import monitoring, monitoring_sql
+from opslens.operators import blocking, monitoring, monitoring_sql
 from opslens.sources import SCHEMAS
 from tests.conftest import assert_same_as_sql
 
@@ -96,3 +97,24 @@ def test_root_blockers_of_a_dense_snapshot(spark):
     rows = [(t, pid, "relation", relation, "ExclusiveLock", pid == relation) for relation in range(25) for pid in range(relation, 25)]
     got = monitoring.root_blockers(spark.createDataFrame(rows, SCHEMAS["lock_samples"])).collect()
     assert [(r.root_pid, r.blocked_sessions, r.depth) for r in got] == [(0, 24, 24)]
+
+
+def test_root_blockers_of_a_large_deadlock(spark):
+    """Made-up locks: 40 sessions share a relation with session 0, and each waits for the others to let go of it."""
+    t = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
+    rows = [(t, pid, "relation", 7, "ShareLock", True) for pid in range(41)]
+    rows += [(t, pid, "relation", 7, "ExclusiveLock", False) for pid in range(1, 41)]
+    got = monitoring.root_blockers(spark.createDataFrame(rows, SCHEMAS["lock_samples"])).collect()
+    assert [(r.sampled_at.timestamp(), r.root_pid, r.blocked_sessions, r.depth) for r in got] == [(t.timestamp(), 0, 40, 40)]
+
+
+def test_roots_of_random_locks_equal_brute_force():
+    """Small made-up snapshots, most of them with deadlocks, some with several apart from one another."""
+    rnd = random.Random(5)
+    for _ in range(600):
+        sessions, objects, locks = rnd.choice([(4, 3, 8), (7, 3, 12), (7, 5, 16), (9, 6, 18), (8, 8, 20)])
+        rows = [(rnd.randrange(sessions), rnd.randrange(objects), rnd.random() < 0.55) for _ in range(locks)]
+        edges = [(0, a, b) for a, x, held in rows if not held for b, y, holds in rows if holds and x == y and a != b]
+        want = {pid: found for (_, pid), found in brute_force_roots(edges).items()}
+        got = blocking.roots(*zip(*rows, strict=True))
+        assert {pid: (blocked, depth) for pid, blocked, depth in got} == want, rows
