@@ -46,6 +46,27 @@ def attach_to_windows(
     return joined.filter(inside).drop("_bucket")
 
 
+def max_in_windows(samples: DataFrame, windows: DataFrame, value: str, by: list[str], ts: str = "sampled_at") -> DataFrame:
+    """The greatest ``value`` per distinct [window_start, window_end) and ``by`` keys, where it has samples.
+
+    Time is cut into blocks of 1, 2, 4, 8, ... microseconds.  Samples are reduced to the maximum of
+    each block, and every window is put together from at most two blocks of each size, so the work
+    does not grow with the number of samples in a window.
+    """
+    window = ["window_start", "window_end"]
+    start, end, size = F.unix_micros("window_start"), F.unix_micros("window_end"), F.col("_size")
+    block = lambda micros: F.call_function("shiftright", micros, size)
+    sizes = F.sequence(F.lit(0), F.floor(F.log2(end - start)).cast("int") + 1)
+    cut = windows.where(F.col("window_end") > F.col("window_start")).select(*window).distinct().select(*window, F.explode(sizes).alias("_size"))
+    cut = cut.withColumns({"_first": -block(-start), "_last": block(end)}).where("_first < _last")  # whole blocks: first to before last
+    odd = lambda name: F.col(name).bitwiseAND(F.lit(1)) == 1  # an even one is half of a larger block
+    ends = F.array(F.when(odd("_first"), F.col("_first")), F.when(odd("_last"), F.col("_last") - 1))
+    blocks = cut.select(*window, "_size", F.explode(F.array_compact(ends)).alias("_block"))
+    sized = samples.crossJoin(F.broadcast(blocks.select("_size").distinct()))
+    highest = sized.groupBy(*by, "_size", block(F.unix_micros(ts)).alias("_block")).agg(F.max(value).alias(value))
+    return highest.join(blocks, ["_size", "_block"]).groupBy(*window, *by).agg(F.max(value).alias(value))
+
+
 def in_windows(samples: DataFrame, plans: DataFrame, ts: str = "sampled_at", bucket_minutes: int = 60) -> DataFrame:
     """Samples paired with every plan whose window [start, end) holds their time."""
     wins = plan_windows(plans).select("plan_id", "window_start", "window_end")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.operators.asof import asof_join
-from opslens.operators.drills import attach_to_windows
+from opslens.operators.drills import max_in_windows
 from opslens.operators.recoveries import next_join
 from opslens.plans.documents import plan_windows
+from opslens.session import materialize
 
 #: Text before a step's cost; its second number is the cost of the step with all that it needs.
 COST = "(cost="
@@ -24,9 +25,10 @@ def read_captures(captures: DataFrame) -> DataFrame:
     The cost is that of the first line.  Captures without one, such as error messages, drop out.
     """
     lines = F.split("plan", r"\r?\n")
-    read = captures.dropDuplicates(["capture_id"]).select("capture_id", "query_name", "sampled_at", lines.alias("lines"))
-    cost = F.regexp_extract(F.get("lines", F.lit(0)), _TOTAL_COST, 1)
-    return read.withColumn("cost", F.when(cost != "", cost.cast("double"))).where("cost is not null")
+    cost = F.regexp_extract(F.get(lines, F.lit(0)), _TOTAL_COST, 1)
+    cost = F.when(cost != "", cost.cast("double"))
+    read = captures.select("capture_id", "query_name", "sampled_at", lines.alias("lines"), cost.alias("cost"))
+    return read.dropDuplicates(["capture_id"]).where("cost is not null")
 
 
 def steps(lines: Column) -> Column:
@@ -59,19 +61,20 @@ def drill_plan_costs(plans: DataFrame, captures: DataFrame) -> DataFrame:
     """Per drill and query captured in its window: cost before, at its peak and after, whether it grew and came back.
 
     ``grew`` means by over half, ``back_to_normal`` within a fifth of the cost before.  Costs that
-    no capture tells are NULL, and so is what depends on them.
+    no capture tells are NULL, and so is what depends on them.  Drills that share a window are measured once.
     """
-    costs = read_captures(captures).select("capture_id", "query_name", "sampled_at", "cost")
-    windows = plan_windows(plans).select("plan_id", "window_start", "window_end")
-    drills = attach_to_windows(costs, windows).groupBy("plan_id", "query_name", "window_start", "window_end").agg(F.max("cost").alias("peak_cost"))
+    # Both lookups below read their sides several times, so texts are read only once and their few numbers kept.
+    costs = materialize(read_captures(captures).select("capture_id", "query_name", "sampled_at", "cost"))
+    drills = materialize(plan_windows(plans).where("window_end > window_start").select("plan_id", "window_start", "window_end"))
+    peaks = materialize(max_in_windows(costs, drills, "cost", ["query_name"]).withColumnRenamed("cost", "peak_cost"))
     at_once = costs.groupBy("query_name", "sampled_at").agg(
         F.max_by("cost", "capture_id").alias("baseline_cost"), F.min_by("cost", "capture_id").alias("after_cost")
     )
-    before = drills.withColumn("before", F.timestamp_micros(F.unix_micros("window_start") - 1))
+    before = peaks.withColumn("before", F.timestamp_micros(F.unix_micros("window_start") - 1))
     known = asof_join(before, at_once, "before", "sampled_at", ["baseline_cost"], by=["query_name"])
     known = next_join(known, at_once, "window_end", "sampled_at", ["after_cost"], by=["query_name"])
     baseline = F.col("baseline_cost")
-    return known.select(
+    return drills.join(known, ["window_start", "window_end"]).select(
         "plan_id", "query_name", "baseline_cost", "peak_cost", "after_cost", (F.col("peak_cost") > GROWTH * baseline).alias("grew"),
         (F.abs(F.col("after_cost") - baseline) <= TOLERANCE * baseline).alias("back_to_normal"),
     )

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from opslens.jobs import drills, monitoring
 from opslens.operators import contention, plan_captures, summaries, summaries_sql
+from opslens.operators.drills import max_in_windows
+from opslens.plans.documents import plan_windows
 from opslens.sources import SCHEMAS
 from tests.conftest import assert_same_as_sql
 from tests.test_live_drills import at, plan, plan_table
@@ -40,6 +45,29 @@ def test_only_steps_make_another_plan(spark):
     assert costs == {1: (10.0, 30.0, 0.0, True, False), 2: (30.0, 12.5, 13.0, False, False), 3: (None, 10.0, 30.0, None, None)}
 
 
+def test_maximum_in_windows_of_any_length(spark):
+    """Made-up samples some microseconds apart, around 1970 too, against a plain look at every sample."""
+    rnd = random.Random(3)
+    moment = lambda: rnd.randrange(-40, 90)
+    samples = [(rnd.choice("ab"), moment(), rnd.random()) for _ in range(60)]
+    windows = [(moment(), moment()) for _ in range(80)] + [(0, 64), (0, 64), (-32, 32), (5, 6), (5, 5)]
+    times = lambda *names: [F.timestamp_micros(name).alias(name) for name in names]
+    found = max_in_windows(
+        spark.createDataFrame(samples, "q string, sampled_at long, x double").select("q", *times("sampled_at"), "x"),
+        spark.createDataFrame(windows, "window_start long, window_end long").select(*times("window_start", "window_end")), "x", ["q"],
+    )
+    got = found.select(F.unix_micros("window_start"), F.unix_micros("window_end"), "q", "x").collect()
+    inside = {(a, b, q): [x for p, t, x in samples if p == q and a <= t < b] for a, b in windows for q in "ab"}
+    assert sorted(map(tuple, got)) == sorted((*key, max(xs)) for key, xs in inside.items() if xs)
+
+
+def test_filters_on_window_times_do_not_read_documents_again(spark):
+    drills_ = plan_windows(plan_table(spark, {1: plan((0, 9)), 2: plan(None)})).where("window_end > window_start")
+    steps = drills_._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in steps if "Filter" in step and "RLIKE" in step]
+    assert [r["plan_id"] for r in drills_.collect()] == [1]
+
+
 def test_summaries_of_empty_tables(spark):
     t = lambda name: spark.createDataFrame([], SCHEMAS[name])
     assert summaries.health_timeline(*map(t, ("probe_latency", "session_samples", "lock_samples", "table_stats_samples", "replica_lag"))).count() == 0
